@@ -137,31 +137,35 @@ class PartitionedLayer:
         the key check and the merge.
         """
         keys = tuple(keys or self.keys)
+        if stage_path is not None and committed(self.spark, stage_path):
+            self.apply_staged(None, stage_path)
+            return
         batch = self._conform(batch)
         if not self.exists():
             if check_keys:
                 check_unique_keys(batch, keys, null_safe)
-            self.overwrite(batch)
-            return
-        batch = batch.checkpoint(eager=True)
-        if check_keys:
-            check_unique_keys(batch, keys, null_safe)
-        touched = self.touched_partitions(batch)
-        if not touched:
-            return
-        target = self.read().where(partition_match(touched, self.partition_by))
-        merged = upsert(target, batch, keys, null_safe)
+            merged = batch
+        else:
+            batch = batch.checkpoint(eager=True)
+            if check_keys:
+                check_unique_keys(batch, keys, null_safe)
+            touched = self.touched_partitions(batch)
+            if not touched:
+                return
+            target = self.read().where(partition_match(touched, self.partition_by))
+            merged = upsert(target, batch, keys, null_safe)
         if stage_path is None:
             self.replace_partitions(merged)
-            return
-        self.apply_staged(merged, stage_path)
+        else:
+            self.apply_staged(merged, stage_path)
 
     def apply_staged(self, merged: DataFrame | None, stage_path: str) -> None:
         """Write merged partitions to ``stage_path`` first, then swap them in.
 
         Once the staged copy has committed, replaying this step (after a stop
         at any point) re-applies the same partitions instead of merging again,
-        so a replay leaves the table unchanged.
+        so a replay leaves the table unchanged. Creating the layer goes
+        through the same path.
         """
         staged = PartitionedLayer(self.spark, stage_path, self.schema, self.keys, self.partition_by)
         if not staged.exists():
