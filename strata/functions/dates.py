@@ -35,9 +35,28 @@ def date_of(ts) -> Column:
     return F.to_date(_col(ts))
 
 
+def wall_seconds(ts) -> Column:
+    """Seconds since 1970-01-01 00:00 of a wall-clock time, read as if it were UTC.
+
+    Built from the calendar date and the time of day, so no session time zone
+    (and no daylight-saving gap) enters the arithmetic.
+    """
+    c = _col(ts)
+    return (F.unix_date(F.to_date(c)).cast("double") * 86400.0 + F.hour(c) * 3600.0 + F.minute(c) * 60.0
+            + F.date_part(F.lit("SECOND"), c).cast("double"))
+
+
+def wall_event_time(ts) -> Column:
+    """A ``timestamp`` instant for a wall-clock time, for watermarks and windows.
+
+    One-day windows over it start at wall-clock midnight.
+    """
+    return F.timestamp_seconds(wall_seconds(ts))
+
+
 def minutes_between(start, end) -> Column:
-    """Duration in minutes (seconds / 60) from ``start`` to ``end``."""
-    return (F.unix_micros(_col(end).cast("timestamp")) - F.unix_micros(_col(start).cast("timestamp"))) / 60_000_000.0
+    """Duration in minutes (seconds / 60) from ``start`` to ``end`` on the wall clock."""
+    return (wall_seconds(end) - wall_seconds(start)) / 60.0
 
 
 def date_parts(ts) -> dict[str, Column]:

@@ -71,16 +71,20 @@ class SchemaMismatchError(ValueError):
     """A delivery lacks a declared column or carries an incompatible type."""
 
 
-def read_delivery(spark: SparkSession, path: str, declared=RAW_TRIP_FIELDS, optional=OPTIONAL_TRIP_FIELDS) -> DataFrame:
-    """One delivery conformed to the declared columns, then the optional ones."""
-    found = delivery_schema(spark, path)
+def conform_plan(found: T.StructType, declared=RAW_TRIP_FIELDS, optional=OPTIONAL_TRIP_FIELDS, where: str = ""):
+    """(read schema, projection) turning a delivery's columns into the declared ones.
+
+    Names match ignoring case; a ``double`` where ``bigint`` is declared is
+    cast (whole values keep their value, fractions truncate toward zero, NaN
+    or out-of-range values become NULL instead of failing the job); absent
+    optional columns become NULL. Raises on a missing or mismatched column.
+    """
     problems = [r for r in compare_schema(found, declared) if r[3] in ("missing", "mismatch")]
     if problems:
-        raise SchemaMismatchError(f"{path}: " + ", ".join(f"{r[0]} {r[3]} (found {r[2]})" for r in problems))
+        raise SchemaMismatchError(f"{where}: " + ", ".join(f"{r[0]} {r[3]} (found {r[2]})" for r in problems))
     by_lower = {f.name.lower(): f for f in found.fields}
-    wanted = list(declared) + list(optional)
     read_fields, select = [], []
-    for name, dtype in wanted:
+    for name, dtype in list(declared) + list(optional):
         f = by_lower.get(name.lower())
         if f is None:
             select.append(F.lit(None).cast(dtype).alias(name))
@@ -89,12 +93,44 @@ def read_delivery(spark: SparkSession, path: str, declared=RAW_TRIP_FIELDS, opti
         col = F.col(f"`{f.name}`")
         if type(f.dataType) is not type(dtype):
             if _status(dtype, f.dataType) not in ("ok", "castable"):
-                raise SchemaMismatchError(f"{path}: optional column {name} has type {f.dataType.simpleString()}")
-            # Whole values keep their value; fractions truncate toward zero;
-            # NaN or out-of-range values become NULL instead of failing the job.
+                raise SchemaMismatchError(f"{where}: optional column {name} has type {f.dataType.simpleString()}")
             col = col.try_cast(dtype)
         select.append(col.alias(name))
-    return spark.read.schema(T.StructType(read_fields)).parquet(path).select(*select)
+    return T.StructType(read_fields), select
+
+
+def read_delivery(spark: SparkSession, path: str, declared=RAW_TRIP_FIELDS, optional=OPTIONAL_TRIP_FIELDS) -> DataFrame:
+    """One delivery conformed to the declared columns, then the optional ones."""
+    read_schema, select = conform_plan(delivery_schema(spark, path), declared, optional, path)
+    return spark.read.schema(read_schema).parquet(path).select(*select)
+
+
+def stream_delivery(spark: SparkSession, path: str, declared=RAW_TRIP_FIELDS, optional=OPTIONAL_TRIP_FIELDS,
+                    max_files_per_trigger: int | None = None) -> DataFrame:
+    """A streaming read of delivery files under ``path``, conformed like ``read_delivery``.
+
+    A file stream needs its schema up front: it is taken from the files
+    already present and must hold for files arriving later.
+    """
+    read_schema, select = conform_plan(delivery_schema(spark, path), declared, optional, path)
+    return stream_files(spark, path, read_schema, max_files_per_trigger).select(*select)
+
+
+def stream_files(spark: SparkSession, path: str, schema: T.StructType, max_files_per_trigger: int | None = None):
+    """A Parquet file stream over a folder, or over one file given by its path.
+
+    A file source watches a folder; a single file is streamed by watching its
+    folder with a filter on the file's name.
+    """
+    jvm = spark.sparkContext._jvm
+    jpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = jpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    reader = spark.readStream.schema(schema)
+    if max_files_per_trigger:
+        reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
+    if fs.exists(jpath) and fs.getFileStatus(jpath).isFile():
+        return reader.option("pathGlobFilter", jpath.getName()).parquet(jpath.getParent().toString())
+    return reader.parquet(path)
 
 
 def read_deliveries(spark: SparkSession, paths, declared=RAW_TRIP_FIELDS, optional=OPTIONAL_TRIP_FIELDS) -> DataFrame:
