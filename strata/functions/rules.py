@@ -75,10 +75,16 @@ def rule_predicates(schema: T.StructType, rules: CleaningRules = DEFAULT_RULES)
 
 
 def passes_all(schema: T.StructType, rules: CleaningRules = DEFAULT_RULES) -> Column:
-    """One predicate that is true exactly for rows passing every rule."""
-    cond = F.lit(True)
+    """One predicate that is TRUE exactly for rows passing every rule.
+
+    It may be NULL for a failing row, which a filter treats as false; the
+    plain conjunction lets Spark push each comparison to the Parquet reader
+    and turn ``year``/``month`` tests into partition filters. Wrap it in
+    ``coalesce(..., false)`` where a boolean value is needed.
+    """
+    cond = None
     for _, pred in rule_predicates(schema, rules):
-        cond = cond & F.coalesce(pred, F.lit(False))
+        cond = pred if cond is None else cond & pred
     return cond
 
 

@@ -24,7 +24,7 @@ _T = "__merge_target"
 _B = "__merge_batch"
 _T_ROW = "__merge_target_row"
 _B_ROW = "__merge_batch_row"
-ORIGIN = "__origin"
+ORIGIN = "merge_origin"
 
 
 def _key_condition(keys, null_safe: bool) -> Column:
@@ -53,7 +53,7 @@ def upsert(target: DataFrame, batch: DataFrame, keys, null_safe: bool = False) -
 
 
 def upsert_tagged(target: DataFrame, batch: DataFrame, keys, null_safe: bool = False) -> DataFrame:
-    """The merged rows plus ``__origin``: inserted, updated, unchanged or untouched.
+    """The merged rows plus ``merge_origin``: inserted, updated, unchanged or untouched.
 
     ``updated`` and ``unchanged`` tell matched rows apart by comparing every
     column NULL-safely.
@@ -70,6 +70,13 @@ def upsert_tagged(target: DataFrame, batch: DataFrame, keys, null_safe: bool = F
     return joined.select(*picked, origin.alias(ORIGIN))
 
 
+def matched_rows(target: DataFrame, batch: DataFrame, keys, null_safe: bool = False) -> DataFrame:
+    """Target rows whose key matches some batch key (a semi-join)."""
+    t = target.alias(_T)
+    b = batch.select(*keys).alias(_B)
+    return t.join(b, _key_condition(list(keys), null_safe), "left_semi")
+
+
 def duplicate_key_rows(df: DataFrame, keys) -> DataFrame:
     """Keys (NULL parts grouping together) that occur more than once."""
     return df.groupBy(*keys).count().where(F.col("count") > 1)

@@ -259,3 +259,38 @@ SELECT rule, rejected_rows FROM (
 def silver_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rejected bronze rows with every rule each breaks (not stored)."""
     return split_quarantine(TripTables(spark, data_dir).bronze_trips())[1]
+
+
+def mart_drift_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Fresh daily revenue against the stored mart, date by date, before replacing it.
+
+    Both sides hold one row per date, so the full outer join on date is
+    between two calendar-sized tables.
+    """
+    tables = TripTables(spark, data_dir)
+    fresh = M.revenue_by_day(M.mart_grain(clean(tables.bronze_trips()))) \
+        .select("date", F.col("total_revenue").alias("fresh_revenue"), F.lit(True).alias("__fresh"))
+    stored = tables.gold_revenue_by_day().select("date", F.col("total_revenue").alias("stored_revenue"),
+                                                 F.lit(True).alias("__stored"))
+    joined = stored.join(fresh, "date", "full_outer")
+    s, f = F.col("stored_revenue"), F.col("fresh_revenue")
+    equal = (s.isNull() & f.isNull()) | F.coalesce(
+        F.abs(f - s) <= F.lit(1e-9) * F.greatest(F.abs(f), F.abs(s)), F.lit(False))
+    status = (F.when(F.col("__stored").isNull(), "new").when(F.col("__fresh").isNull(), "gone")
+              .when(equal, "same").otherwise("changed"))
+    return joined.select("date", "stored_revenue", "fresh_revenue", (f - s).alias("delta"), status.alias("status"))
+
+
+MART_DRIFT_VS_STORED_SQL = f"""
+WITH fresh AS ({REVENUE_BY_DAY_SQL}),
+j AS (SELECT coalesce(g.date, f.date) AS date, g.total_revenue AS stored_revenue, f.total_revenue AS fresh_revenue,
+             g.date IS NOT NULL AS has_stored, f.date IS NOT NULL AS has_fresh
+      FROM gold_revenue_by_day g FULL OUTER JOIN fresh f ON g.date = f.date)
+SELECT date, stored_revenue, fresh_revenue, fresh_revenue - stored_revenue AS delta,
+       CASE WHEN NOT has_stored THEN 'new' WHEN NOT has_fresh THEN 'gone'
+            WHEN (stored_revenue IS NULL AND fresh_revenue IS NULL)
+                 OR coalesce(abs(fresh_revenue - stored_revenue)
+                             <= 1e-9 * greatest(abs(fresh_revenue), abs(stored_revenue)), false) THEN 'same'
+            ELSE 'changed' END AS status
+FROM j
+"""

@@ -21,12 +21,13 @@ more should write through a transactional format with ``DataFrame.mergeInto``.
 from __future__ import annotations
 
 import re
+import uuid
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.merge import check_unique_keys, upsert
+from strata.operators.merge import check_unique_keys, matched_rows, upsert
 from strata.schema import PARTITION_COLUMNS
 
 SUCCESS = "_SUCCESS"
@@ -140,6 +141,10 @@ class PartitionedLayer:
         if stage_path is not None and committed(self.spark, stage_path):
             self.apply_staged(None, stage_path)
             return
+        if stage_path is not None and committed(self.spark, f"{stage_path}-full"):
+            self.overwrite(PartitionedLayer(self.spark, f"{stage_path}-full", self.schema, self.keys,
+                                            self.partition_by).read())
+            return
         batch = self._conform(batch)
         if not self.exists():
             if check_keys:
@@ -152,6 +157,9 @@ class PartitionedLayer:
             touched = self.touched_partitions(batch)
             if not touched:
                 return
+            if self._misplaced_matches(batch, keys, null_safe, touched):
+                self._full_merge(batch, keys, null_safe, stage_path)
+                return
             target = self.read().where(partition_match(touched, self.partition_by))
             merged = upsert(target, batch, keys, null_safe)
         if stage_path is None:
@@ -159,6 +167,33 @@ class PartitionedLayer:
         else:
             self.apply_staged(merged, stage_path)
 
+    def _misplaced_matches(self, batch: DataFrame, keys, null_safe: bool, touched) -> bool:
+        """True when a stored row matching a batch key lies outside the batch's partitions.
+
+        Layers written from the key always keep a trip in the partition its
+        pickup gives, but a table adopted from elsewhere may not. The probe
+        scans only the key and partition columns of the stored layer.
+        """
+        stored = self.read().select(*keys, *self.partition_by)
+        hits = matched_rows(stored, batch, keys, null_safe).where(~partition_match(touched, self.partition_by))
+        return bool(hits.limit(1).collect())
+
+    def _full_merge(self, batch: DataFrame, keys, null_safe: bool, stage_path: str | None) -> None:
+        """Merge against the whole layer, staged, then rewrite the layer from the stage.
+
+        Used when matched rows sit in partitions the batch does not touch: a
+        partition emptied by the merge must disappear, which a dynamic
+        partition overwrite cannot express.
+        """
+        merged = upsert(self.read(), batch, keys, null_safe)
+        parent, name = self.path.rsplit("/", 1)
+        stage = (f"{stage_path}-full" if stage_path
+                 else f"{parent}/_staging/{name}-full-merge-{uuid.uuid4().hex[:12]}")
+        staged = PartitionedLayer(self.spark, stage, self.schema, self.keys, self.partition_by)
+        if not staged.exists():
+            staged.overwrite(merged)
+        self.overwrite(staged.read())
+
     def apply_staged(self, merged: DataFrame | None, stage_path: str) -> None:
         """Write merged partitions to ``stage_path`` first, then swap them in.
 
