@@ -1,5 +1,8 @@
 """Physical plans: pushdown, pruning, map-side reduction, no Python in the hot path."""
 
+import contextlib
+import io
+
 from strata.config import work_dir
 from strata.operators.cleaning import clean
 from strata.operators.dedup import dedup_by_key
@@ -10,7 +13,10 @@ from strata.sources.tables import TripTables
 
 
 def plan(df) -> str:
-    return df._jdf.queryExecution().executedPlan().toString()
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain("formatted")
+    return out.getvalue()
 
 
 def test_dedup_limits_each_key_before_the_shuffle(spark, small_dir):
@@ -20,8 +26,8 @@ def test_dedup_limits_each_key_before_the_shuffle(spark, small_dir):
 
 def test_silver_filters_reach_the_parquet_scan(spark, small_dir):
     text = plan(clean(TripTables(spark, small_dir).bronze_trips()))
-    assert "PushedFilters: [IsNotNull(tpep_pickup_datetime)" in text
-    assert "GreaterThan(trip_distance,0.0)" in text
+    assert "IsNotNull(tpep_pickup_datetime)" in text
+    assert "GreaterThan(trip_distance,0.0)" in text and "EqualTo(year,2024)" in text
 
 
 def test_marts_need_one_scan_and_no_python(spark, small_dir):
