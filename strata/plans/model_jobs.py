@@ -56,8 +56,8 @@ def pickup_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 def trip_anomaly_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """Robust z-scores of fare, distance and duration against trips of the same zone pair."""
     raw = TripTables(spark, data_dir).trip_records()
-    base = raw.where(F.col(PICKUP).isNotNull() & F.col(DROPOFF).isNotNull()).withColumn(
-        "duration_min", minutes_between(PICKUP, DROPOFF))
+    # Rows with a missing time keep a NULL duration and are scored on the rest.
+    base = raw.withColumn("duration_min", minutes_between(PICKUP, DROPOFF))
     measures = ("fare_amount", "trip_distance", "duration_min")
     scored = models.robust_scores(base, ("PULocationID", "DOLocationID"), measures)
     score = F.greatest(*[F.coalesce(F.col(f"{m}_score"), F.lit(0.0)) for m in measures])
