@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 import numpy as np
 import pyarrow as pa
 from pyspark import TaskContext
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -30,6 +30,11 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def let(value: Column, then: Callable[[Column], Column]) -> Column:
+    """``then(value)`` with ``value`` computed once, also where it is used for every element of an array."""
+    return F.get(F.transform(F.array(value), then), F.lit(0))
+
+
 def number_in_task(keys: np.ndarray, seen: dict[int, int]) -> np.ndarray:
     """Running number of each row among the rows of its key, continuing the counts in ``seen``."""
     order = np.argsort(keys, kind="stable")

@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from strata.llm.frames import read_table, stored
+from strata.llm.frames import let, read_table, stored
 
 BLANKS = r"[\x20\x09-\x0D]+"
 REPEAT_WINDOW = 5
@@ -27,11 +27,6 @@ FENCE_WIDTH = 6.0
 MEASURES = {"word_length": 0.5, "symbol_share": 0.02, "duplicate_line_share": 0.1}
 
 
-def _let(value: Column, then) -> Column:
-    """``then(value)`` with ``value`` computed once, also where it is used for every element of an array."""
-    return F.get(F.transform(F.array(value), then), F.lit(0))
-
-
 def _repeated_words(words: Column) -> Column:
     """How many words stand in a window that occurs twice or more in the text.
 
@@ -48,17 +43,17 @@ def _repeated_words(words: Column) -> Column:
 
     def positions(windows: Column) -> Column:
         by_hash = F.sort_array(F.transform(windows, lambda h, i: F.struct(h.alias("h"), i.alias("i"))))
-        return _let(by_hash, lambda s: F.sort_array(F.transform(F.filter(s, lambda x, k: (
+        return let(by_hash, lambda s: F.sort_array(F.transform(F.filter(s, lambda x, k: (
             x["h"] == F.get(s, k + 1)["h"]) | ((k > 0) & (x["h"] == F.get(s, F.greatest(k - 1, F.lit(0)))["h"]))),
             lambda x: x["i"])))
 
     def in_windows(hashes: Column) -> Column:
         windows = F.transform(F.slice(hashes, 1, F.greatest(F.size(hashes) - width + 1, F.lit(0))),
                               lambda h, i: F.xxhash64(h, *(F.get(hashes, i + k) for k in range(1, width))))
-        return _let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0)
-                    .otherwise(_let(positions(w), covered)))
+        return let(windows, lambda w: F.when(F.size(F.array_distinct(w)) == F.size(w), 0)
+                    .otherwise(let(positions(w), covered)))
 
-    return _let(F.transform(words, lambda w: F.xxhash64(w)), in_windows)
+    return let(F.transform(words, lambda w: F.xxhash64(w)), in_windows)
 
 
 def measure(docs: DataFrame, text: str = "text") -> DataFrame:
@@ -80,10 +75,10 @@ def measure(docs: DataFrame, text: str = "text") -> DataFrame:
             F.size(words).cast("long").alias("n_words"),
             F.length(F.array_join(words, "")).cast("long").alias("word_chars"),
             (F.octet_length(whole) - F.octet_length(F.regexp_replace(whole, r"[#*$%&|<>]", ""))).cast("long").alias("n_symbols"),
-            _let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
+            let(lines, lambda x: F.size(x) - F.size(F.array_distinct(x))).cast("long").alias("n_dup_lines"),
             _repeated_words(words).cast("long").alias("n_repeat_words"))
 
-    counted = rows.withColumn("_counts", _let(F.array_remove(F.split(whole, BLANKS), ""), counts))
+    counted = rows.withColumn("_counts", let(F.array_remove(F.split(whole, BLANKS), ""), counts))
     return counted.select(*rows.columns, *(F.col("_counts")[c].alias(c) for c in BASE_COLUMNS))
 
 
