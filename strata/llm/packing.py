@@ -184,14 +184,21 @@ def pack(pieces: DataFrame, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
     return ranked.mapInArrow(place, schema)
 
 
-def packed_sequences(docs: DataFrame, text: str, tokenizer_file: str, capacity: int = SEQUENCE_TOKENS) -> DataFrame:
-    """The training sequences themselves: ``sequence_id``, ``n_tokens`` and the unpadded ``ids`` in order."""
-    pieces = token_pieces(docs.select(text), text, tokenizer_file, capacity).select("length", "ids")
-    parts = F.array_sort(F.collect_list(F.struct("offset", "ids")))
+def packed_sequences(docs: DataFrame, document: str, text: str, tokenizer_file: str,
+                     capacity: int = SEQUENCE_TOKENS) -> DataFrame:
+    """The training sequences themselves.
+
+    Returns ``sequence_id``, ``n_tokens``, the unpadded ``ids`` (little-endian
+    32-bit integers) and ``doc_ids``, the ``document`` of each piece in order.
+    """
+    rows = docs.select(F.col(document).alias("_document"), F.col(text).alias("_content"))
+    pieces = token_pieces(rows, "_content", tokenizer_file, capacity).select("_document", "length", "ids")
+    parts = F.array_sort(F.collect_list(F.struct("offset", "ids", "_document")))
     return (pack(pieces, capacity).groupBy("sequence_id")
             .agg(F.sum("length").alias("n_tokens"), parts.alias("_parts"))
             .select("sequence_id", "n_tokens", F.aggregate(
-                "_parts", F.lit(b""), lambda joined, part: F.concat(joined, part["ids"])).alias("ids")))
+                "_parts", F.lit(b""), lambda joined, part: F.concat(joined, part["ids"])).alias("ids"),
+                F.col("_parts._document").alias("doc_ids")))
 
 
 def pack_documents(spark: SparkSession, folder: str, tokenizer_file: str | None = None) -> DataFrame:
