@@ -14,6 +14,9 @@ from pyspark.sql import types as T
 from strata.config import work_dir
 
 
+CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """The table ``<folder>/<name>.parquet``."""
     return spark.read.parquet(f"{folder.rstrip('/')}/{name}.parquet")
@@ -25,9 +28,15 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     Later steps then see one fixed result: nothing is computed twice, and a
     lost executor cannot make two readers see different rows.
     """
-    path = work_dir(df.sparkSession, label)
-    df.write.option("compression", "zstd").parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    spark = df.sparkSession
+    path = work_dir(spark, label)
+    before = spark.conf.get(CLEAN_SHUFFLES, None)
+    spark.conf.set(CLEAN_SHUFFLES, "true")  # nothing reads the shuffle files of this write again
+    try:
+        df.write.option("compression", "zstd").parquet(path)
+    finally:
+        spark.conf.set(CLEAN_SHUFFLES, before) if before is not None else spark.conf.unset(CLEAN_SHUFFLES)
+    return spark.read.schema(df.schema).parquet(path)
 
 
 def let(value: Column, then: Callable[[Column], Column]) -> Column:

@@ -168,16 +168,34 @@ def _repeated_starts(groups: list[int], lefts: list[bytes], rights: list[bytes])
     return np.split(np.array(middles)[owner[hit]] - hit, np.searchsorted(owner[hit], np.arange(1, len(groups))))
 
 
+def _longest_shared(groups: np.ndarray, sides: list[bytes]) -> np.ndarray:
+    """How many leading bytes of each side another one of its group has too; in sorted order that one is a neighbour."""
+    width = -(-(BLOCK - 1) // 8) * 8
+    padded = np.frombuffer(b"".join(s.ljust(width, b"\xff") for s in sides), np.uint8).reshape(-1, width)  # no text has this byte
+    order = np.lexsort([*padded.view(">u8").T[::-1], groups])
+    ranked, length = padded[order], np.array([len(s) for s in sides])[order]
+    differ = np.c_[ranked[1:] != ranked[:-1], np.ones(len(ranked) - 1, bool)]
+    common = np.where(groups[order][1:] == groups[order][:-1], np.minimum(differ.argmax(axis=1), np.minimum(length[1:], length[:-1])), 0)
+    out = np.empty(len(sides), np.int64)
+    out[order] = np.maximum(np.r_[0, common], np.r_[common, 0])
+    return out
+
+
 def _sorted_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """Where the repeated passages of each block begin; the blocks with one middle come one after the other."""
+    """Where the nearest and the farthest repeated passage of each block begin; the blocks with one middle come one after the other."""
     held: list[tuple[int, int, bytes, bytes]] = []
     symbols = 0
 
     def settle(rows: list) -> pa.RecordBatch:
-        groups = np.unique([r[0] for r in rows], return_inverse=True)[1].tolist() if rows else []
-        found = _repeated_starts(groups, [r[2] for r in rows], [r[3] for r in rows]) if rows else []
-        return _rows({"_middle": pa.int64(), "_block": pa.int64(), "_starts": pa.list_(pa.int32())},
-                     [(r[0], r[1], before) for r, before in zip(rows, found) if len(before)])
+        # Bytes that no other block of the group shares cannot belong to a repeated passage.
+        groups = np.unique([r[0] for r in rows], return_inverse=True)[1]
+        before = _longest_shared(groups, [r[2][::-1] for r in rows]) if rows else []
+        after = _longest_shared(groups, [r[3] for r in rows]) if rows else []
+        open_rows = [(g, r[0], r[1], r[2][len(r[2]) - b:], r[3][:a])
+                     for g, r, b, a in zip(groups.tolist(), rows, before, after) if a + b >= BLOCK - 1]
+        found = _repeated_starts([r[0] for r in open_rows], [r[3] for r in open_rows], [r[4] for r in open_rows]) if open_rows else []
+        return _rows({"_middle": pa.int64(), "_block": pa.int64(), "_near": pa.int32(), "_far": pa.int32()},
+                     [(r[1], r[2], starts.min(), starts.max()) for r, starts in zip(open_rows, found) if len(starts)])
 
     for batch in batches:
         for row in zip(*(c.to_pylist() for c in batch.columns)):
@@ -223,31 +241,28 @@ def repeated_spans(texts: DataFrame) -> DataFrame:
     contents = different.select("_middle", "_block", "_left", "_right")
     in_order = (contents.join(sizes.where(F.col("count") <= LARGEST_GROUP).select("_middle"), "_middle")
                 .repartition("_middle").sortWithinPartitions("_middle")
-                .mapInArrow(_sorted_rows, "_middle long, _block long, _starts array<int>"))
+                .mapInArrow(_sorted_rows, "_middle long, _block long, _near int, _far int"))
     passages = (contents.join(sizes.where(F.col("count") > LARGEST_GROUP).select("_middle"), "_middle")
                 .mapInArrow(_passage_rows, "_middle long, _block long, _before int, _passage long"))
     again = passages.groupBy("_middle", "_before", "_passage").count().where("count > 1").drop("count")
-    counted = passages.join(again, ["_middle", "_before", "_passage"]).groupBy("_middle", "_block").agg(F.collect_list("_before").alias("_starts"))
-    every = F.sequence(F.greatest(BLOCK - 1 - F.octet_length("_right"), F.lit(0)), F.octet_length("_left"))
-    found_twice = different.where("_n > 1").select("_middle", "_block", every.alias("_starts"))
-    begins = found_twice.union(in_order).union(counted).select("_middle", "_block", F.explode("_starts").alias("_before")).distinct()
+    counted = passages.join(again, ["_middle", "_before", "_passage"]).groupBy("_middle", "_block").agg(F.min("_before").alias("_near"), F.max("_before").alias("_far"))
+    found_twice = different.where("_n > 1").select(
+        "_middle", "_block", F.greatest(BLOCK - 1 - F.octet_length("_right"), F.lit(0)).alias("_near"), F.octet_length("_left").alias("_far"))
+    begins = found_twice.union(in_order).union(counted)
+
+    # All passages around an anchor overlap, so together they are one stretch from the first start to the last end.
     partly = (blocks.select("_core", "_around", "_nearest", "_middle", "_block").join(begins, ["_middle", "_block"])
-              .groupBy("_core", "_around").agg(F.collect_list(F.col("_nearest") + F.col("_before")).alias("_begin")))
-
-    # Passages that begin at neighbouring bytes are one stretch from the first start to the last end.
-    stretches = F.array(F.struct((-F.array_max("_begin")).alias("_first"), (PASSAGE - F.array_min("_begin")).alias("_end")))
-    whole = F.array(F.struct(F.lit(-REACH).alias("_first"), F.lit(PASSAGE).alias("_end")))
-    settled = (surroundings.join(partly, ["_core", "_around"], "left")
-               .select("_core", "_around", F.when(F.col("_n") > 1, whole).otherwise(F.when(F.col("_begin").isNotNull(), stretches)).alias("_parts"))
-               .where("_parts is not null"))
-    spans = (repeated.join(settled, ["_core", "_around"])
-             .select(*KEY, F.explode(F.transform("_parts", lambda p: F.struct(
-                 F.greatest(F.col("_at") + p["_first"], F.lit(0)).alias("first"), (F.col("_at") + p["_end"]).alias("end")))).alias("_span")))
+              .groupBy("_core", "_around").agg((-F.max(F.col("_nearest") + F.col("_far"))).alias("_first"),
+                                               (PASSAGE - F.min(F.col("_nearest") + F.col("_near"))).alias("_end")))
+    whole = surroundings.where("_n > 1").select("_core", "_around", F.lit(-REACH).alias("_first"), F.lit(PASSAGE).alias("_end"))
+    settled = stored(whole.union(partly).groupBy("_core", "_around").agg(F.min("_first").alias("_first"), F.max("_end").alias("_end")), "stretches")
+    spans = (repeated.select("_core", "_around", "_at", *KEY).join(settled, ["_core", "_around"])
+             .select(*KEY, F.greatest(F.col("_at") + F.col("_first"), F.lit(0)).alias("first"), (F.col("_at") + F.col("_end")).alias("end")))
     # Of the many stretches of a text only those that reach beyond the ones before them matter.
     so_far = Window.partitionBy(*KEY).orderBy("first", F.desc("end")).rowsBetween(Window.unboundedPreceding, -1)
-    return (spans.select(*KEY, "_span.*").distinct().withColumn("_reached", F.max("end").over(so_far))
-            .where(F.col("_reached").isNull() | (F.col("end") > F.col("_reached")))
-            .groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("_spans")))
+    return stored(spans.distinct().withColumn("_reached", F.max("end").over(so_far))
+                  .where(F.col("_reached").isNull() | (F.col("end") > F.col("_reached")))
+                  .groupBy(*KEY).agg(F.array_sort(F.collect_list(F.struct("first", "end"))).alias("_spans")), "spans")
 
 
 def drop_repeated_passages(docs: DataFrame, text: str) -> DataFrame:
