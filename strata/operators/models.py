@@ -68,26 +68,42 @@ def cluster_profiles(profiles: DataFrame, k: int = 5, seed: int = 7) -> DataFram
     return model.transform(assembler.transform(profiles))
 
 
-def robust_scores(df: DataFrame, group, measures, accuracy: int = 1000) -> DataFrame:
+def robust_scores(df: DataFrame, group, measures, accuracy: int = 1000, min_group: int = 30,
+                  least_share: float = 0.1) -> DataFrame:
     """Robust z-scores of each measure against the median and MAD of its group.
 
+    A group with fewer than ``min_group`` rows is held against all rows
+    instead. The spread is at least ``least_share`` of the median (or 0.1), so
+    a group of equal values does not blow up small differences. Missing and
+    NaN values get a NULL score; every row stays.
+
     Medians and deviations come from ``percentile_approx`` (a mergeable
     summary, partially aggregated before the shuffle, so a hot group does
     not land whole in one task); the per-group statistics are joined back
     on the group key.
     """
     group = list(group)
-    med = df.groupBy(*group).agg(*[F.percentile_approx(m, 0.5, accuracy).alias(f"{m}__med") for m in measures])
-    with_med = df.join(med, group, "left")
-    dev = with_med.groupBy(*group).agg(
-        *[F.percentile_approx(F.abs(F.col(m) - F.col(f"{m}__med")), 0.5, accuracy).alias(f"{m}__mad")
-          for m in measures])
-    scored = with_med.join(dev, group, "left")
+    df = df.withColumns({f"{m}__value": F.when(~F.isnan(m), F.col(m)) for m in measures})
+
+    def medians(what: str) -> list:
+        return [F.percentile_approx(f"{m}__{what}", 0.5, accuracy).alias(f"{m}__mid_{what}") for m in measures]
+
+    def with_statistics(rows: DataFrame, what: str) -> DataFrame:
+        overall = rows.agg(*medians(what)).first()
+        own = rows.groupBy(*group).agg(F.count(F.lit(1)).alias("__rows"), *medians(what))
+        chosen = own.select(*(F.col(g).alias(f"__{g}") for g in group), *(
+            F.when(F.col("__rows") >= min_group, F.col(c)).otherwise(F.lit(overall[c])).alias(c)
+            for c in (f"{m}__mid_{what}" for m in measures)))
+        same = [F.col(g).eqNullSafe(F.col(f"__{g}")) for g in group]
+        return rows.join(chosen, same, "left").drop(*(f"__{g}" for g in group))
+
+    scored = with_statistics(df, "value")
+    scored = scored.withColumns({f"{m}__off": F.abs(F.col(f"{m}__value") - F.col(f"{m}__mid_value")) for m in measures})
+    scored = with_statistics(scored, "off")
     for m in measures:
-        spread = F.greatest(F.col(f"{m}__mad") * 1.4826, F.lit(1e-9))
-        scored = scored.withColumn(f"{m}_score", F.abs(F.col(m) - F.col(f"{m}__med")) / spread)
-    drop = [c for c in scored.columns if "__" in c]
-    return scored.drop(*drop)
+        spread = F.greatest(F.col(f"{m}__mid_off") * 1.4826, least_share * F.abs(F.col(f"{m}__mid_value")), F.lit(0.1))
+        scored = scored.withColumn(f"{m}_score", F.col(f"{m}__off") / spread)
+    return scored.drop(*[c for c in scored.columns if "__" in c])
 
 
 def weekday_forecast(daily: DataFrame, start: str, days: int, weeks: int = 4) -> DataFrame:

@@ -18,7 +18,8 @@ _FLOATING = (T.DoubleType, T.FloatType)
 
 def _as_text(c: Column, dtype: T.DataType) -> Column:
     if isinstance(dtype, (T.TimestampNTZType, T.TimestampType)):
-        return F.date_format(c, "yyyy-MM-dd HH:mm:ss")
+        # Not date_format, which would shift wall-clock times that the session's zone skips.
+        return F.substring(c.cast("string"), 1, 19)
     return c.cast("string")
 
 

@@ -86,9 +86,10 @@ CONTRACTS = {
 class QualityGateError(ValueError):
     """Raised by a gate when a dataset fails one or more checks."""
 
-    def __init__(self, dataset: str, failed: list[dict]):
+    def __init__(self, dataset: str, failed: list[dict], report: DataFrame | None = None):
         self.dataset = dataset
         self.failed = failed
+        self.report = report
         lines = [f"  {f['metric']}({f['columns']}) {f['op']} {f['threshold']}: value {f['value']}" for f in failed]
         super().__init__(f"quality checks failed for {dataset}:\n" + "\n".join(lines))
 
@@ -214,7 +215,7 @@ def gate(report: DataFrame, dataset: str | None = None) -> DataFrame:
     """Raise ``QualityGateError`` naming the failed checks; otherwise return the report."""
     failed = failed_checks(report)
     if failed:
-        raise QualityGateError(dataset or failed[0]["dataset"], failed)
+        raise QualityGateError(dataset or failed[0]["dataset"], failed, report)
     return report
 
 

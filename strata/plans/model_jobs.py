@@ -27,19 +27,18 @@ def fare_regression(spark: SparkSession, data_dir: str) -> DataFrame:
     return scored.select(*TRIP_KEY, "fare_amount", "predicted_fare")
 
 
-def trip_duration_model(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict trip duration (minutes) of valid trips from zones, hour and distance.
+def trip_duration_model(spark: SparkSession, data_dir: str, held_out_month: int = 3) -> DataFrame:
+    """Predict trip duration (minutes) of every valid trip from zones, hour and distance.
 
-    Trained on silver rows of pickups before March and evaluated on March,
-    so the output shows out-of-time predictions next to actual durations.
+    Fitted on silver rows of pickups before ``held_out_month``; ``fitted_on``
+    tells these from the later trips, whose predictions are out of time.
     """
     silver = clean(TripTables(spark, data_dir).bronze_trips())
-    train = silver.where(F.col("month") < 3)
-    test = silver.where(F.col("month") == 3)
-    model = models.train_duration_model(train)
-    scored = models.predict(model, test, "predicted_duration_min")
+    earlier = F.col("month") < held_out_month
+    model = models.train_duration_model(silver.where(earlier))
+    scored = models.predict(model, silver, "predicted_duration_min")
     return scored.select(*TRIP_KEY, "PULocationID", "DOLocationID", "trip_distance",
-                         F.col("duration_min"), "predicted_duration_min")
+                         F.col("duration_min"), "predicted_duration_min", earlier.alias("fitted_on"))
 
 
 def pickup_demand_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,30 +11,47 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from strata.operators.cleaning import clean
-from strata.operators.quality import CONTRACTS, checks_from_rows, evaluate, gate
+from strata.operators.quality import QualityGateError, checks_from_rows, evaluate, verify_quality
 from strata.plans.sql_fragments import SILVER_WHERE
 from strata.sources.tables import TripTables
 
 
+def bronze_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the stored bronze table on its seven checks."""
+    return verify_quality(TripTables(spark, data_dir).bronze_trips(), "bronze_trips")
+
+
+def silver_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the valid rows of stored bronze on the silver contract's eight checks."""
+    return verify_quality(clean(TripTables(spark, data_dir).bronze_trips()), "silver_trips")
+
+
+def gold_gate(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Gate the stored daily revenue mart on its four checks."""
+    return verify_quality(TripTables(spark, data_dir).gold_revenue_by_day(), "revenue_by_day")
+
+
+def _report_of(gate, spark: SparkSession, data_dir: str) -> DataFrame:
+    """What a gate found, whether it opened or raised."""
+    try:
+        return gate(spark, data_dir)
+    except QualityGateError as stopped:
+        return stopped.report
+
+
 def bronze_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The bronze contract's seven checks on the stored bronze table."""
-    return evaluate(TripTables(spark, data_dir).bronze_trips(), CONTRACTS["bronze_trips"], "bronze_trips")
+    """The report of the bronze gate, also when it stops the run."""
+    return _report_of(bronze_gate, spark, data_dir)
 
 
 def silver_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The silver contract's eight checks on the valid rows of stored bronze."""
-    silver = clean(TripTables(spark, data_dir).bronze_trips())
-    return evaluate(silver, CONTRACTS["silver_trips"], "silver_trips")
+    """The report of the silver gate, also when it stops the run."""
+    return _report_of(silver_gate, spark, data_dir)
 
 
 def gold_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The daily revenue mart's four checks on the stored mart."""
-    return evaluate(TripTables(spark, data_dir).gold_revenue_by_day(), CONTRACTS["revenue_by_day"], "revenue_by_day")
-
-
-def bronze_gate(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Gate the stored bronze table: raises when a check fails, else returns the report."""
-    return gate(bronze_report(spark, data_dir).cache(), "bronze_trips")
+    """The report of the gold gate, also when it stops the run."""
+    return _report_of(gold_gate, spark, data_dir)
 
 
 BRONZE_REPORT_SQL = """

@@ -110,8 +110,8 @@ class PartitionedLayer:
         return df.select(*self.schema.fieldNames())
 
     def overwrite(self, df: DataFrame) -> None:
-        """Create or wholly replace the layer (a partly written one included)."""
-        (self._conform(df).write.mode("overwrite").partitionBy(*self.partition_by).parquet(self.path))
+        """Create or wholly replace the layer (a partly written one included), whatever the session's overwrite mode."""
+        (self._conform(df).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*self.partition_by).parquet(self.path))
 
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``; keep the others' files."""
