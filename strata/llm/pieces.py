@@ -62,7 +62,7 @@ class PieceCodec:
             ids, same, scores = zip(*((i, p, s) for i, p, s in usable if len(p) == length))
             hashes = self._prefix_hashes(self._characters(same, length))[:, -1]
             order = np.argsort(hashes)
-            self.sorted[length] = hashes[order], np.array(ids, np.int32)[order], np.array(scores)[order]
+            self.sorted[length] = hashes[order], np.array(ids, np.int32)[order], np.array(scores, np.float32)[order]
         # Texts can be cut wherever no piece runs on: before spaces, around line breaks, between a letter and a stop.
         if any(re.search(rf"[^{SPACE_MARK}]{SPACE_MARK}|.\n|\n.", p) for _, p, _ in usable):
             self.unit = re.compile(r"(?s).+")
@@ -92,10 +92,9 @@ class PieceCodec:
         size = len(words[0])
         characters = self._characters(words, size)
         prefix = self._prefix_hashes(characters)
-        lengths = [n for n in self.sorted if n <= size]
-        if 1 not in lengths:
-            lengths = [1, *lengths]
-        score = np.full((len(lengths), len(words), size + 1), -np.inf)
+        # Longest first, so that of equal sums the one with the longest last piece wins.
+        lengths = sorted({1, *(n for n in self.sorted if n <= size)}, reverse=True)
+        score = np.full((len(lengths), len(words), size + 1), -np.inf, np.float32)
         piece = np.full((len(lengths), len(words), size + 1), -1, np.int32)
         powers = np.cumprod(np.full(max(lengths), BASE))
         for k, n in enumerate(lengths):
@@ -108,7 +107,7 @@ class PieceCodec:
                 piece[k][:, n:] = np.where(hit, ids[at], -1)
             if n == 1:  # a character without a piece still has a way on
                 score[k][:, 1:] = np.maximum(score[k][:, 1:], self.lowest)
-        best = np.full((len(words), size + 1), -np.inf)
+        best = np.full((len(words), size + 1), -np.inf, np.float32)
         best[:, 0] = 0
         came = np.zeros((len(words), size + 1), np.int64)
         rows = np.arange(len(words))

@@ -158,7 +158,7 @@ def learn(labelled: DataFrame, text: str, label: str, calibration: Column) -> To
     the counts of all rows are used. Rows without a label are ignored.
     """
     rows = labelled.where(F.col(label).isin(0, 1)).select(
-        F.coalesce(F.col(text), F.lit("")).alias("_text"), F.col(label).cast("int").alias("_label"), calibration.alias("_apart"))
+        F.coalesce(F.col(text), F.lit("")).alias("_text"), F.col(label).cast("int").alias("_label"), F.coalesce(calibration, F.lit(False)).alias("_apart"))
     counts = (rows.mapInArrow(_count_texts, T.StructType([T.StructField(c, T.LongType()) for c in ("bucket", *COUNTS)]))
               .groupBy("bucket").agg(*(F.sum(c).alias(c) for c in COUNTS)).toArrow())
     totals = np.zeros((4, BUCKETS), np.float32)
