@@ -31,6 +31,8 @@ BEGINNINGS = (4, 5, 6)
 PRIOR_TEXTS = 12.0
 #: Taken off every word's score, so that sums fall in clean text.
 WORD_COST = 0.8
+#: The labelled documents that the model is learned from are at most this many, which bounds what is broadcast.
+LEARNED_TEXTS = 200_000
 #: The extreme-value law and the final curve are fitted on at most this many labelled texts.
 CALIBRATION_TEXTS = 20_000
 #: Scores are summed as whole numbers, which keeps long sums exact.
@@ -210,8 +212,11 @@ def score_texts(docs: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
 def score_documents(spark: SparkSession, folder: str) -> DataFrame:
     """Toxicity of every document, learned from the labelled documents outside the held-out third."""
     part = F.crc32(F.col("doc_id").cast("string").cast("binary"))
-    docs = read_table(spark, folder, "documents").select("doc_id", "text").withColumn("held_out", F.coalesce(part % 3 == 1, F.lit(False)))
-    labels = read_table(spark, folder, "labels").select("doc_id", "toxic")
-    model = learn(docs.where(~F.col("held_out")).join(labels, "doc_id"), "text", "toxic", F.floor(part / 3) % 5 == 0)
-    return (score_texts(docs, "text", model)
+    held_out = F.coalesce(part % 3 == 1, F.lit(False))
+    docs = read_table(spark, folder, "documents").select("doc_id", "text")
+    labels = (read_table(spark, folder, "labels").select("doc_id", "toxic").where(~held_out)
+              .orderBy(F.xxhash64("doc_id"), "doc_id").limit(LEARNED_TEXTS))
+    # The labels go to the texts, so that no text is shuffled.
+    model = learn(docs.join(F.broadcast(labels), "doc_id"), "text", "toxic", F.floor(part / 3) % 5 == 0)
+    return (score_texts(docs.withColumn("held_out", held_out), "text", model)
             .select("doc_id", "held_out", "score", (F.col("score") >= 0.7).cast("int").alias("predicted"), "passages"))
