@@ -30,7 +30,7 @@ PART_ROWS = 20_000
 #: A vector is posted to clusters up to this many times as far as the nearest one, a query reads lists up to that.
 POST_RATIO, READ_RATIO = 1.05, 1.4
 GRAPH_EDGES = 24
-BEAM = 64
+BEAM = 96
 VECTORS_AT_ONCE = 2_000
 
 
@@ -64,14 +64,19 @@ class CentroidGraph:
         links = np.argsort(apart, axis=1)[:, :min(GRAPH_EDGES, len(centroids) - 1)]
         return cls(centroids, links, np.unique(np.linspace(0, len(centroids) - 1, BEAM // 2).astype(np.int64)))
 
-    def search(self, vectors: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-        """The centroids found nearest to each vector, nearest first, and their distances (infinite past the last)."""
+    def search(self, vectors: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
+        """The centroids found nearest to each vector, nearest first, and their distances (infinite past the last).
+
+        The walk goes on from centroids up to ``ratio`` times as far as the nearest.
+        """
         n, width = len(vectors), min(BEAM, len(self.centroids))
         rows = np.arange(n)[:, None]
         seen = np.zeros((n, len(self.centroids)), bool)
+        vector_norms, centroid_norms = (vectors ** 2).sum(axis=1), (self.centroids ** 2).sum(axis=1)
 
         def distances(of: np.ndarray, to: np.ndarray) -> np.ndarray:
-            return np.sqrt(((self.centroids[to] - vectors[of][:, None]) ** 2).sum(axis=2))
+            products = np.matmul(self.centroids[to], vectors[of][:, :, None])[:, :, 0]
+            return np.sqrt(np.maximum(centroid_norms[to] + vector_norms[of][:, None] - 2 * products, 0))
 
         beam = np.tile(self.entries, (n, 1))
         far, done = distances(np.arange(n), beam), np.zeros(beam.shape, bool)
@@ -80,7 +85,7 @@ class CentroidGraph:
             waiting = np.where(done | np.isinf(far), np.inf, far)
             # Far centroids cannot lead to a list that is read, once the nearest is known.
             pick = waiting.argmin(axis=1)
-            open_rows = np.flatnonzero(waiting[np.arange(n), pick] <= READ_RATIO * far.min(axis=1) + 1e-12)
+            open_rows = np.flatnonzero(waiting[np.arange(n), pick] <= ratio * far.min(axis=1) + 1e-12)
             if not len(open_rows):
                 break
             pick = pick[open_rows]
@@ -121,7 +126,7 @@ def _post(rows: DataFrame, graph, ratio: float, dimensions: int) -> DataFrame:
         for whole in batches:
             for at in range(0, len(whole), VECTORS_AT_ONCE):
                 batch = whole.slice(at, VECTORS_AT_ONCE)
-                lists, far = graph.value.search(_matrix(batch.column("_vector"), dimensions))
+                lists, far = graph.value.search(_matrix(batch.column("_vector"), dimensions), ratio)
                 row, place = np.nonzero(far <= ratio * far[:, :1] + 1e-12)
                 yield pa.RecordBatch.from_arrays(
                     [*batch.take(pa.array(row)).columns, pa.array(lists[row, place].astype(np.int32))], [*names, "_list"])
@@ -163,15 +168,19 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_column: str, vector: str,
 
     def compare(own: pa.Table, candidates: pa.Table) -> pa.Table:
         asking, table = _matrix(own["_vector"], dimensions), _matrix(candidates["_vector"], dimensions)
+        norms = (table ** 2).sum(axis=1)
         ids = candidates["_id"].to_numpy()
         place, found, score = [], [], []
         for i, q in enumerate(asking if len(ids) else asking[:0]):
-            far = np.sqrt(((table - q) ** 2).sum(axis=1))
-            near = np.flatnonzero(far <= np.partition(far, min(k, len(far) - 1))[min(k, len(far) - 1)])
-            near = near[np.lexsort((ids[near], far[near]))][:k + 1]
-            place.append(np.full(len(near), i))
-            found.append(ids[near])
-            score.append(far[near])
+            # Products rank the list quickly; rows within their rounding error of the last place are measured exactly.
+            rough = norms - 2 * (table @ q)
+            last = np.partition(rough, min(k, len(rough) - 1))[min(k, len(rough) - 1)]
+            near = np.flatnonzero(~(rough > last + 1e-12 * dimensions * (norms.max() + q @ q)))
+            far = np.sqrt(((table[near] - q) ** 2).sum(axis=1))
+            best = np.lexsort((ids[near], far))[:k + 1]
+            place.append(np.full(len(best), i))
+            found.append(ids[near][best])
+            score.append(far[best])
         place = np.concatenate([*place, np.zeros(0, np.int64)]).astype(np.int64)
         return pa.table({"_vector": own["_vector"].take(pa.array(place)), "_id": np.concatenate([*found, ids[:0]]),
                          "score": np.concatenate([*score, np.zeros(0)])})
