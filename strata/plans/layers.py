@@ -32,28 +32,31 @@ def bronze_step(store: TripStore, raw: DataFrame, mode: str = "merge", null_safe
     """Year and month of pickup, one row per trip key, then write bronze.
 
     ``mode`` is ``merge`` (upsert on the trip key, creating the layer when
-    absent) or ``overwrite`` (full rebuild). Returns the deduplicated batch
-    as written.
+    absent) or ``overwrite`` (full rebuild). Steps given a ``stage_name`` can
+    be repeated after a stop without merging twice. Returns the deduplicated
+    batch as written.
     """
     batch = _align(bronze_batch(raw, TRIP_KEY), store.trip_schema)
-    if mode == "overwrite" or not store.bronze.exists():
+    stage = store.stage_path(f"{stage_name}-bronze") if stage_name else None
+    if mode == "overwrite":
         store.bronze.overwrite(batch)
         return store.bronze.read()
-    stage = store.stage_path(stage_name) if stage_name else None
     # The batch is unique on the key by construction, so no extra key check.
     store.bronze.upsert(batch, TRIP_KEY, null_safe=null_safe, check_keys=False, stage_path=stage)
     return batch
 
 
-def silver_step(store: TripStore, mode: str = "merge", null_safe: bool = False,
-                rules: CleaningRules = DEFAULT_RULES, bronze: DataFrame | None = None) -> DataFrame:
+def silver_step(store: TripStore, mode: str = "merge", null_safe: bool = False, rules: CleaningRules = DEFAULT_RULES,
+                bronze: DataFrame | None = None, stage_name: str | None = None) -> DataFrame:
     """Valid rows of the whole stored bronze layer (or ``bronze``), written to silver."""
     source = store.bronze.read() if bronze is None else bronze
     batch = clean(source, rules)
-    if mode == "overwrite" or not store.silver.exists():
+    if mode == "overwrite":
         store.silver.overwrite(batch)
         return store.silver.read()
-    store.silver.upsert(batch, TRIP_KEY, null_safe=null_safe, check_keys=not null_safe)
+    stage = store.stage_path(f"{stage_name}-silver") if stage_name else None
+    store.silver.upsert(batch, TRIP_KEY, null_safe=null_safe, check_keys=store.silver.exists() and not null_safe,
+                        stage_path=stage)
     return batch
 
 
@@ -68,7 +71,7 @@ def compute_marts(silver: DataFrame) -> dict[str, DataFrame]:
 
 
 def gold_step(store: TripStore, mode: str = "merge", null_safe: bool = False, publish: bool = True,
-              silver: DataFrame | None = None) -> DataFrame:
+              silver: DataFrame | None = None, stage_name: str | None = None) -> DataFrame:
     """Marts from the whole stored silver layer, stored and optionally published.
 
     ``merge`` upserts each mart on its key (a day or vendor the batch lacks
@@ -78,10 +81,11 @@ def gold_step(store: TripStore, mode: str = "merge", null_safe: bool = False, pu
     marts = compute_marts(store.silver.read() if silver is None else silver)
     for name, df in marts.items():
         table = store.marts[name]
-        if mode == "overwrite" or not table.exists():
+        if mode == "overwrite":
             table.overwrite(df)
         else:
-            table.upsert(df, null_safe=null_safe, check_keys=False)
+            stage = store.stage_path(f"{stage_name}-{name}") if stage_name else None
+            table.upsert(df, null_safe=null_safe, check_keys=False, stage_path=stage)
     stored = {name: store.marts[name].read() for name in marts}
     if publish:
         publish_marts(store, stored)

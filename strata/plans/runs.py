@@ -9,8 +9,6 @@ and stops at the first failing gate, before any later layer is written.
 
 from __future__ import annotations
 
-import hashlib
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from strata.plans.sql_fragments import SILVER_OF_BRONZE_SQL, silver_of_raw_sql
 from strata.plans.store import TripStore
 from strata.config import work_dir
 from strata.schema import TRIP_KEY
-from strata.sources.layers import PartitionedLayer, list_names, touch
+from strata.sources.layers import committed, list_names, touch
 from strata.sources.raw import read_deliveries
 from strata.sources.tables import TripTables
 
@@ -76,17 +74,18 @@ class LayeredRun:
         if not self.log.done("bronze"):
             bronze_step(s, _align(raw, s.trip_schema.__class__([f for f in s.trip_schema.fields
                                                                  if f.name not in ("year", "month")])),
-                        mode=self.mode, null_safe=self.null_safe)
+                        mode=self.mode, null_safe=self.null_safe, stage_name=self.run_id)
             self.log.mark("bronze")
         if self.gated:
             self._gate("bronze_trips", s.bronze.read())
         if not self.log.done("silver"):
-            silver_step(s, mode=self.mode, null_safe=self.null_safe)
+            silver_step(s, mode=self.mode, null_safe=self.null_safe, stage_name=self.run_id)
             self.log.mark("silver")
         if self.gated:
             self._gate("silver_trips", s.silver.read())
         if not self.log.done("gold"):
-            gold_step(s, mode=self.mode, null_safe=self.null_safe, publish=self.publish and not self.gated)
+            gold_step(s, mode=self.mode, null_safe=self.null_safe, publish=self.publish and not self.gated,
+                      stage_name=self.run_id)
             self.log.mark("gold")
         if self.gated:
             self._gate("revenue_by_day", s.marts["revenue_by_day"].read())
@@ -198,15 +197,8 @@ def backfill_by_month(store: TripStore, raw: DataFrame, run_id: str = "backfill"
             continue
         batch = bronze_batch(_slice(raw, year, month), TRIP_KEY)
         batch = _align(batch, store.trip_schema).checkpoint(eager=True)
-        if store.bronze.exists():
-            store.bronze.upsert(batch, TRIP_KEY, check_keys=False, stage_path=store.stage_path(f"{run_id}-{step}-b"))
-        else:
-            store.bronze.overwrite(batch)
-        valid = clean(batch)
-        if store.silver.exists():
-            store.silver.upsert(valid, TRIP_KEY, check_keys=False, stage_path=store.stage_path(f"{run_id}-{step}-s"))
-        else:
-            store.silver.overwrite(valid)
+        store.bronze.upsert(batch, TRIP_KEY, check_keys=False, stage_path=store.stage_path(f"{run_id}-{step}-bronze"))
+        store.silver.upsert(clean(batch), TRIP_KEY, check_keys=False, stage_path=store.stage_path(f"{run_id}-{step}-silver"))
         gold_step(store, mode="overwrite", publish=False)
         log.mark(step)
     return stored_marts_long(store)
@@ -219,45 +211,59 @@ def monthly_backfill(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 class FileIngestLog:
-    """Durable record of ingested raw files, one marker per file."""
+    """Durable record of ingested raw files, in numbered batches.
+
+    A batch's list of files is stored before the batch is merged, and the
+    batch is marked once it is: a restart first finishes the batch begun.
+    """
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
         self.path = path.rstrip("/")
 
-    @staticmethod
-    def file_id(path: str) -> str:
-        return hashlib.sha1(path.encode()).hexdigest()
+    def _batches(self) -> list[str]:
+        return sorted(n for n in list_names(self.spark, self.path)
+                      if not n.endswith(".done") and committed(self.spark, f"{self.path}/{n}"))
+
+    def _files(self, batches) -> list[str]:
+        paths = [f"{self.path}/{name}" for name in batches]
+        return [r.file for r in self.spark.read.schema("file string").parquet(*paths).collect()] if paths else []
 
-    def recorded(self) -> set[str]:
-        return {n[:-len(".done")] for n in list_names(self.spark, self.path) if n.endswith(".done")}
+    def unfinished(self) -> str | None:
+        """The batch that was begun and not recorded, if any."""
+        names = set(list_names(self.spark, self.path))
+        return next((b for b in self._batches() if f"{b}.done" not in names), None)
 
-    def pending(self, files) -> list[str]:
-        done = self.recorded()
-        return [f for f in files if self.file_id(f) not in done]
+    def begin(self, files) -> tuple[str, list[str]] | None:
+        """The next batch and its files: the unfinished one, else the files in no batch yet; None without any."""
+        batches, open_batch = self._batches(), self.unfinished()
+        if open_batch:
+            return open_batch, self._files([open_batch])
+        new = sorted(set(files) - set(self._files(batches)))
+        if not new:
+            return None
+        name = f"batch-{len(batches) + 1:08d}"
+        self.spark.createDataFrame([(f,) for f in new], "file string").coalesce(1).write.mode("overwrite").parquet(f"{self.path}/{name}")
+        return name, new
 
-    def record(self, files) -> None:
-        for f in files:
-            touch(self.spark, f"{self.path}/{self.file_id(f)}.done")
+    def record(self, batch: str) -> None:
+        touch(self.spark, f"{self.path}/{batch}.done")
 
 
 def ingest_new_files(store: TripStore, log: FileIngestLog, files) -> list[str]:
-    """Merge raw files not yet ingested into bronze, then record them.
+    """Merge raw files not yet ingested into bronze, then record them; the files merged.
 
-    The merge is staged under an id derived from the file set: a run stopped
-    after the merge and before the record replays the staged result on
-    restart, leaving the table as one uninterrupted run would.
+    A run stopped at any point is finished by the next one, which leaves the
+    table as if nothing had stopped, also when more files have arrived since.
     """
-    new = log.pending(files)
-    if not new:
-        return []
-    raw = read_deliveries(store.spark, new)
-    batch = _align(bronze_batch(raw, TRIP_KEY), store.trip_schema)
-    batch_id = hashlib.sha1("\n".join(sorted(new)).encode()).hexdigest()[:16]
-    store.bronze.upsert(batch, TRIP_KEY, null_safe=False, check_keys=False,
-                        stage_path=store.stage_path(f"ingest-{batch_id}"))
-    log.record(new)
-    return new
+    merged = []
+    while begun := log.begin(files):
+        name, new = begun
+        batch = _align(bronze_batch(read_deliveries(store.spark, new), TRIP_KEY), store.trip_schema)
+        store.bronze.upsert(batch, TRIP_KEY, null_safe=False, check_keys=False, stage_path=store.stage_path(f"ingest-{name}"))
+        log.record(name)
+        merged += new
+    return merged
 
 
 def incremental_file_ingest(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -27,8 +27,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.operators.merge import check_unique_keys, matched_rows, upsert
-from strata.schema import PARTITION_COLUMNS
+from strata.functions.dates import month_of, year_of
+from strata.operators.merge import check_unique_keys, upsert
+from strata.schema import PARTITION_COLUMNS, PICKUP
 
 SUCCESS = "_SUCCESS"
 
@@ -111,18 +112,58 @@ class PartitionedLayer:
 
     def overwrite(self, df: DataFrame) -> None:
         """Create or wholly replace the layer (a partly written one included), whatever the session's overwrite mode."""
-        (self._conform(df).write.mode("overwrite").option("partitionOverwriteMode", "static").partitionBy(*self.partition_by).parquet(self.path))
+        self._write(self._rebalanced(df), "static")
 
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``; keep the others' files."""
         if not self.exists():
             self.overwrite(df)
             return
-        (self._conform(df).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-         .partitionBy(*self.partition_by).parquet(self.path))
+        self._write(self._rebalanced(df), "dynamic")
+        self._recheck_strays()
 
     def append(self, df: DataFrame) -> None:
         self._conform(df).write.mode("append").partitionBy(*self.partition_by).parquet(self.path)
+        self._recheck_strays()
+
+    def _rebalanced(self, df: DataFrame) -> DataFrame:
+        """Rows of a partition side by side, so that it gets few files; adaptive execution splits large partitions."""
+        return df.hint("rebalance", *[F.col(c) for c in self.partition_by])
+
+    def _write(self, df: DataFrame, replaced: str) -> None:
+        (self._conform(df).write.mode("overwrite").option("partitionOverwriteMode", replaced)
+         .partitionBy(*self.partition_by).parquet(self.path))
+
+    def _astray(self) -> Column:
+        """Whether a row lies in another partition than its pickup gives."""
+        if self.partition_by != PARTITION_COLUMNS or PICKUP not in self.keys:
+            return F.lit(True)
+        return ~(F.col("year").eqNullSafe(year_of(PICKUP)) & F.col("month").eqNullSafe(month_of(PICKUP)))
+
+    def strays(self) -> list[tuple]:
+        """Partitions that hold rows whose pickup belongs elsewhere, as tables adopted from other writers may have.
+
+        Found in one scan of the pickup and partition columns before the
+        first merge, and kept beside the data until the layer is overwritten.
+        """
+        path = f"{self.path}/_strays"
+        if not committed(self.spark, path):
+            self._find_strays()
+        return [tuple(row) for row in self.spark.read.schema(self._partition_schema()).parquet(path).collect()]
+
+    def _partition_schema(self) -> T.StructType:
+        return T.StructType([self.schema[c] for c in self.partition_by])
+
+    def _find_strays(self) -> None:
+        self._keep_strays(self.touched_partitions(self.read().where(self._astray())))
+
+    def _keep_strays(self, partitions: list[tuple]) -> None:
+        (self.spark.createDataFrame(partitions, self._partition_schema()).coalesce(1)
+         .write.mode("overwrite").parquet(f"{self.path}/_strays"))
+
+    def _recheck_strays(self) -> None:
+        if committed(self.spark, f"{self.path}/_strays"):
+            self._find_strays()
 
     def touched_partitions(self, batch: DataFrame) -> list[tuple]:
         """Distinct partition values of a batch: one row per month, so small."""
@@ -130,84 +171,65 @@ class PartitionedLayer:
 
     def upsert(self, batch: DataFrame, keys=None, null_safe: bool = False, check_keys: bool = True,
                stage_path: str | None = None) -> None:
-        """Merge ``batch`` into the layer, rewriting only the partitions it touches.
+        """Merge ``batch`` into the layer, reading and rewriting only the partitions it can match.
 
-        Valid because the partition columns derive from the key: a matched
-        target row always lies in a partition the batch touches. The batch is
-        checkpointed first, so it is computed once for the partition list,
-        the key check and the merge.
+        The partition columns derive from the key, so a matched row lies in a
+        partition that the batch touches, or in one known to hold strays. The
+        batch is checkpointed first, so it is computed once for the partition
+        list, the key check and the merge.
+
+        With a ``stage_path`` the step can be repeated after a stop at any
+        point: the merged partitions are stored there before they replace the
+        layer's, and a repeat takes them from there instead of merging again.
         """
         keys = tuple(keys or self.keys)
         if stage_path is not None and committed(self.spark, stage_path):
-            self.apply_staged(None, stage_path)
-            return
-        if stage_path is not None and committed(self.spark, f"{stage_path}-full"):
-            self.overwrite(PartitionedLayer(self.spark, f"{stage_path}-full", self.schema, self.keys,
-                                            self.partition_by).read())
+            self._swap_in(stage_path)
             return
         batch = self._conform(batch)
-        if not self.exists():
-            if check_keys:
-                check_unique_keys(batch, keys, null_safe)
-            merged = batch
-        else:
-            batch = batch.checkpoint(eager=True)
+        creating = f"{stage_path}-creates"
+        if not self.exists() or (stage_path is not None and path_exists(self.spark, creating)):
             if check_keys:
                 check_unique_keys(batch, keys, null_safe)
-            touched = self.touched_partitions(batch)
-            if not touched:
-                return
-            if self._misplaced_matches(batch, keys, null_safe, touched):
-                self._full_merge(batch, keys, null_safe, stage_path)
-                return
-            target = self.read().where(partition_match(touched, self.partition_by))
-            merged = upsert(target, batch, keys, null_safe)
-        if stage_path is None:
-            self.replace_partitions(merged)
-        else:
-            self.apply_staged(merged, stage_path)
-
-    def _misplaced_matches(self, batch: DataFrame, keys, null_safe: bool, touched) -> bool:
-        """True when a stored row matching a batch key lies outside the batch's partitions.
-
-        Layers written from the key always keep a trip in the partition its
-        pickup gives, but a table adopted from elsewhere may not. The probe
-        scans only the key and partition columns of the stored layer.
-        """
-        stored = self.read().select(*keys, *self.partition_by)
-        hits = matched_rows(stored, batch, keys, null_safe).where(~partition_match(touched, self.partition_by))
-        return bool(hits.limit(1).collect())
-
-    def _full_merge(self, batch: DataFrame, keys, null_safe: bool, stage_path: str | None) -> None:
-        """Merge against the whole layer, staged, then rewrite the layer from the stage.
-
-        Used when matched rows sit in partitions the batch does not touch: a
-        partition emptied by the merge must disappear, which a dynamic
-        partition overwrite cannot express.
-        """
-        merged = upsert(self.read(), batch, keys, null_safe)
+            if stage_path is not None:
+                touch(self.spark, creating)
+            self.overwrite(batch)
+            return
+        batch = batch.checkpoint(eager=True)
+        if check_keys:
+            check_unique_keys(batch, keys, null_safe)
+        touched = set(self.touched_partitions(batch))
+        if not touched:
+            return
+        if PICKUP in self.keys and PICKUP not in keys:
+            raise ValueError(f"a merge into {self.path} needs {PICKUP} in its key")
+        if self.partition_by == PARTITION_COLUMNS and PICKUP in self.keys:
+            touched |= set(self.touched_partitions(batch.withColumns({"year": year_of(PICKUP), "month": month_of(PICKUP)})))
+        strays = self.strays()
+        merged = upsert(self.read().where(partition_match(touched.union(strays), self.partition_by)), batch, keys, null_safe)
+        if stage_path is None and not strays and not batch.where(self._astray()).limit(1).collect():
+            self._write(self._rebalanced(merged), "dynamic")
+            return
         parent, name = self.path.rsplit("/", 1)
-        stage = (f"{stage_path}-full" if stage_path
-                 else f"{parent}/_staging/{name}-full-merge-{uuid.uuid4().hex[:12]}")
-        staged = PartitionedLayer(self.spark, stage, self.schema, self.keys, self.partition_by)
-        if not staged.exists():
-            staged.overwrite(merged)
-        self.overwrite(staged.read())
-
-    def apply_staged(self, merged: DataFrame | None, stage_path: str) -> None:
-        """Write merged partitions to ``stage_path`` first, then swap them in.
-
-        Once the staged copy has committed, replaying this step (after a stop
-        at any point) re-applies the same partitions instead of merging again,
-        so a replay leaves the table unchanged. Creating the layer goes
-        through the same path.
-        """
-        staged = PartitionedLayer(self.spark, stage_path, self.schema, self.keys, self.partition_by)
-        if not staged.exists():
-            if merged is None:
-                raise ValueError(f"nothing staged at {stage_path}")
-            staged.overwrite(merged)
-        self.replace_partitions(staged.read())
+        stage_path = stage_path or f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
+        self._staged(stage_path).overwrite(merged)
+        self._swap_in(stage_path)
+
+    def _staged(self, stage_path: str) -> PartitionedLayer:
+        return PartitionedLayer(self.spark, stage_path, self.schema, self.keys, self.partition_by)
+
+    def _swap_in(self, stage_path: str) -> None:
+        """Replace the merged partitions by the staged ones; a stray partition that the merge emptied becomes empty."""
+        staged = self._staged(stage_path).read()
+        self._write(staged, "dynamic")
+        strays = set(self.strays())
+        found = set(self.touched_partitions(staged.where(self._astray())))
+        if found - strays:
+            self._keep_strays(list(strays | found))
+        filled = set(self.touched_partitions(staged)) if strays else set()
+        for values in strays - filled:
+            folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(self.partition_by, values))
+            staged.limit(0).drop(*self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{folder}")
 
 
 _VERSION = re.compile(r"^v(\d{8})$")
@@ -257,14 +279,28 @@ class VersionedTable:
         n = (max(existing) + 1) if existing else 1
         df.select(*self.schema.fieldNames()).write.mode("errorifexists").parquet(self._version_path(n))
 
-    def upsert(self, batch: DataFrame, keys=None, null_safe: bool = False, check_keys: bool = True) -> None:
+    def upsert(self, batch: DataFrame, keys=None, null_safe: bool = False, check_keys: bool = True,
+               stage_path: str | None = None) -> None:
+        """Merge ``batch`` into the current version and publish the result.
+
+        With a ``stage_path`` the version merged into is noted there first, so
+        that a repeat after a stop merges into the same one again.
+        """
         keys = tuple(keys or self.keys)
         if check_keys:
             check_unique_keys(batch, keys, null_safe)
-        if not self.exists():
+        base = max(self.versions(), default=0)
+        if stage_path is not None:
+            noted = [int(m.group(1)) for m in map(_VERSION.match, list_names(self.spark, stage_path)) if m]
+            if noted:
+                base = noted[0]
+            else:
+                touch(self.spark, f"{stage_path}/v{base:08d}")
+        if not base:
             self.overwrite(batch)
             return
-        self.overwrite(upsert(self.read(), batch.select(*self.schema.fieldNames()), keys, null_safe))
+        stored = self.spark.read.schema(self.schema).parquet(self._version_path(base)).select(*self.schema.fieldNames())
+        self.overwrite(upsert(stored, batch.select(*self.schema.fieldNames()), keys, null_safe))
 
 
 def upsert_or_create(table, batch: DataFrame, keys=None, null_safe: bool = False) -> None:
@@ -277,10 +313,6 @@ def upsert_or_create(table, batch: DataFrame, keys=None, null_safe: bool = False
     table.upsert(batch, keys, null_safe=null_safe, check_keys=True)
 
 
-def stage_exists(spark: SparkSession, stage_path: str) -> bool:
-    return committed(spark, stage_path)
-
-
 class RunLog:
     """Durable markers of completed steps of one run, for resuming after a failure."""
 

@@ -1,9 +1,10 @@
 """Runs: gates stop later layers, NULL-safe reruns are idempotent, ingest replays are safe."""
 
 from strata.config import work_dir
-from strata.operators.dedup import bronze_batch
-from strata.plans.runs import FileIngestLog, GatedRunFailed, LayeredRun, ingest_new_files
+from strata.plans.layers import stored_marts_long
+from strata.plans.runs import FileIngestLog, GatedRunFailed, LayeredRun, backfill_by_month, ingest_new_files
 from strata.plans.store import TripStore
+from strata.sources.layers import RunLog
 from strata.sources.tables import TripTables
 from tests.edge_rows import edge_trips
 
@@ -44,16 +45,59 @@ def test_completed_steps_are_not_redone(spark, small_dir):
     assert first == again
 
 
-def test_ingest_replay_after_a_stop_leaves_the_table_unchanged(spark, small_dir):
-    tables = TripTables(spark, small_dir)
-    store = TripStore(spark, work_dir(spark, "t-ingest"), with_optional=True)
-    log = FileIngestLog(spark, f"{store.root}/_ingested")
-    files = [tables.path("trip_records")]
-    ingest_new_files(store, log, files)
-    count = store.bronze.read().count()
-    assert count == bronze_batch(tables.trip_records()).count()
-    # A stop between the merge and the record: forget the record, run again.
-    replay_log = FileIngestLog(spark, f"{store.root}/_ingested_replay")
-    ingest_new_files(store, replay_log, files)
-    assert store.bronze.read().count() == count
-    assert ingest_new_files(store, log, files) == []
+class Stopped(Exception):
+    pass
+
+
+def stop(*_):
+    raise Stopped
+
+
+def all_rows(df):
+    return sorted(map(str, df.collect()))
+
+
+def test_ingest_stopped_before_the_record_is_finished_first(spark, odd_dir, monkeypatch):
+    tables = TripTables(spark, odd_dir)
+    files = [tables.path("trip_records"), tables.path("trip_redelivery")]
+    stores = [TripStore(spark, work_dir(spark, "t-ingest"), with_optional=True) for _ in range(2)]
+    whole, stopped = [(s, FileIngestLog(spark, f"{s.root}/_ingested")) for s in stores]
+    ingest_new_files(*whole, files[:1])
+    ingest_new_files(*whole, files)
+    with monkeypatch.context() as patch, pytest.raises(Stopped):
+        patch.setattr(FileIngestLog, "record", stop)
+        ingest_new_files(*stopped, files[:1])
+    assert ingest_new_files(*stopped, files) == files
+    assert all_rows(stores[0].bronze.read()) == all_rows(stores[1].bronze.read())
+    assert ingest_new_files(*stopped, files) == []
+
+
+@pytest.mark.parametrize("step", ["bronze", "silver", "gold"])
+def test_daily_run_stopped_before_the_record_merges_once(spark, odd_dir, monkeypatch, step):
+    tables = TripTables(spark, odd_dir)
+    stores = [TripStore(spark, work_dir(spark, "t-daily"), with_optional=True) for _ in range(2)]
+    mark = RunLog.mark
+    for store in stores:
+        for run, raw in (("1", tables.trip_records()), ("2", tables.all_deliveries())):
+            if store is stores[1]:
+                with monkeypatch.context() as patch, pytest.raises(Stopped):
+                    patch.setattr(RunLog, "mark", lambda log, name: stop() if name == step else mark(log, name))
+                    LayeredRun(store, run, publish=False).run(raw)
+            LayeredRun(store, run, publish=False).run(raw)
+    assert all_rows(stores[0].bronze.read()) == all_rows(stores[1].bronze.read())
+    assert all_rows(stores[0].silver.read()) == all_rows(stores[1].silver.read())
+    assert long_rows(stored_marts_long(stores[0])) == long_rows(stored_marts_long(stores[1]))
+
+
+def test_backfill_stopped_in_its_first_and_last_slice_merges_once(spark, monkeypatch):
+    raw = edge_trips(spark).drop("n")
+    stores = [TripStore(spark, work_dir(spark, "t-backfill")) for _ in range(2)]
+    mark = RunLog.mark
+    backfill_by_month(stores[0], raw)
+    for slice_name in ("slice-2023-1", "slice-None-None"):
+        with monkeypatch.context() as patch, pytest.raises(Stopped):
+            patch.setattr(RunLog, "mark", lambda log, name: stop() if name == slice_name else mark(log, name))
+            backfill_by_month(stores[1], raw)
+    backfill_by_month(stores[1], raw)
+    assert all_rows(stores[0].bronze.read()) == all_rows(stores[1].bronze.read())
+    assert all_rows(stores[0].silver.read()) == all_rows(stores[1].silver.read())
