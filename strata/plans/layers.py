@@ -16,6 +16,7 @@ from strata.operators.dedup import bronze_batch
 from strata.operators.marts import gold_marts, mart_grain, to_long
 from strata.plans.store import TripStore
 from strata.schema import TRIP_KEY
+from strata.sources.raw import read_drifted_files
 
 
 def _align(df: DataFrame, schema) -> DataFrame:
@@ -46,6 +47,11 @@ def bronze_step(store: TripStore, raw: DataFrame, mode: str = "merge", null_safe
     return batch
 
 
+def build_bronze_from_files(store: TripStore, pattern: str) -> DataFrame:
+    """Build bronze anew from all raw files that match ``pattern``, whatever their age and schema."""
+    return bronze_step(store, read_drifted_files(store.spark, pattern), mode="overwrite")
+
+
 def silver_step(store: TripStore, mode: str = "merge", null_safe: bool = False, rules: CleaningRules = DEFAULT_RULES,
                 bronze: DataFrame | None = None, stage_name: str | None = None) -> DataFrame:
     """Valid rows of the whole stored bronze layer (or ``bronze``), written to silver."""

@@ -13,6 +13,9 @@ read instead of being silently coerced.
 
 from __future__ import annotations
 
+from collections import defaultdict
+from concurrent.futures import ThreadPoolExecutor
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -21,6 +24,9 @@ from strata.schema import OPTIONAL_TRIP_FIELDS, RAW_TRIP_FIELDS
 
 STATUSES = ("ok", "castable", "missing", "extra", "mismatch")
 
+# Footers of this many files are asked for at once; executors read them.
+_FOOTERS_AT_ONCE = 16
+
 # Found type -> declared types it may be cast to without loss of a whole value.
 _CASTABLE = {(T.DoubleType, T.LongType)}
 
@@ -142,3 +148,35 @@ def read_deliveries(spark: SparkSession, paths, declared=RAW_TRIP_FIELDS, option
     for p in paths[1:]:
         out = out.unionByName(read_delivery(spark, p, declared, optional))
     return out
+
+
+def read_drifted_files(spark: SparkSession, pattern: str, declared=RAW_TRIP_FIELDS, optional=OPTIONAL_TRIP_FIELDS) -> DataFrame:
+    """All Parquet files that match ``pattern`` as one table, though their schemas differ.
+
+    Files with the same schema are scanned together, so the plan grows with
+    the number of schemas and not of files. Every file's schema is checked
+    first; the error names each file that cannot be read as declared.
+    """
+    listed = spark.read.format("binaryFile").option("pathGlobFilter", "*.parquet").load(pattern).select("path")
+    files = sorted(row.path for row in listed.collect())
+    if not files:
+        raise FileNotFoundError(f"no Parquet file matches {pattern}")
+    with ThreadPoolExecutor(_FOOTERS_AT_ONCE) as pool:
+        schemas = list(pool.map(lambda file: delivery_schema(spark, file), files))
+    groups = defaultdict(list)
+    for file, schema in zip(files, schemas):
+        groups[schema.json()].append((file, schema))
+    problems, plans = [], []
+    for members in groups.values():
+        paths = [file for file, _ in members]
+        try:
+            plans.append((paths, *conform_plan(members[0][1], declared, optional, ", ".join(paths))))
+        except SchemaMismatchError as error:
+            problems.append(str(error))
+    if problems:
+        raise SchemaMismatchError("; ".join(problems))
+    tables = [spark.read.schema(schema).parquet(*paths).select(*columns) for paths, schema, columns in plans]
+    out = tables[0]
+    for table in tables[1:]:
+        out = out.unionByName(table)
+    return out

@@ -37,6 +37,9 @@ class TripTables:
     def redelivery(self) -> DataFrame:
         return read_delivery(self.spark, self.path("trip_redelivery"))
 
+    def trip_feed(self) -> DataFrame:
+        return self.spark.read.parquet(self.path("trip_feed"))
+
     def bronze_trips(self) -> DataFrame:
         return self.spark.read.schema(BRONZE_SCHEMA).parquet(self.path("bronze_trips"))
 

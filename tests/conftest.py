@@ -7,7 +7,7 @@ import duckdb
 import pytest
 from pyspark.sql import SparkSession
 
-TABLES = ("trip_records", "trip_redelivery", "bronze_trips", "gold_revenue_by_day", "quality_checks")
+TABLES = ("trip_records", "trip_redelivery", "bronze_trips", "trip_feed", "gold_revenue_by_day", "quality_checks")
 
 
 def data_root() -> str:

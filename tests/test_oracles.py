@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import layer_jobs, quality_jobs, raw_reports, reports, runs
+from strata.plans import feed_jobs, layer_jobs, quality_jobs, raw_reports, reports, runs
 from tests.conftest import duck, rows_equal
 
 CASES = [
@@ -50,6 +50,8 @@ CASES = [
     (layer_jobs.incremental_revenue_by_day, layer_jobs.INCREMENTAL_REVENUE_BY_DAY_SQL),
     (runs.layered_batch_run, runs.LAYERED_BATCH_RUN_SQL),
     (runs.full_rebuild, runs.FULL_REBUILD_SQL),
+    (feed_jobs.trip_version_history, feed_jobs.TRIP_VERSION_HISTORY_SQL),
+    (feed_jobs.revenue_restatement, feed_jobs.REVENUE_RESTATEMENT_SQL),
 ]
 
 
@@ -67,6 +69,8 @@ def test_job_matches_reference_sql(spark, small_dir, job, sql):
     (layer_jobs.bronze_merge_null_safe, layer_jobs.BRONZE_MERGE_NULL_SAFE_SQL),
     (layer_jobs.silver_quarantine, layer_jobs.SILVER_QUARANTINE_SQL),
     (runs.layered_batch_run, runs.LAYERED_BATCH_RUN_SQL),
+    (feed_jobs.trip_version_history, feed_jobs.TRIP_VERSION_HISTORY_SQL),
+    (feed_jobs.revenue_restatement, feed_jobs.REVENUE_RESTATEMENT_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_odd_tables(spark, odd_dir, job, sql):
     """The copy of the tables with extra NULLs, repeats and repeated keys."""
