@@ -58,8 +58,9 @@ def stream_quality_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     use_rocksdb_state(spark)
     metrics = RunningMetrics(spark, f"{root}/metrics", f"{root}/alerts")
     raw = stream_delivery(spark, tables.path("trip_records"), optional=())
-    start_quality_metrics(raw, metrics, f"{root}/_checkpoint").awaitTermination()
-    return metrics.table.read().select("metric", "columns", "value")
+    for query in start_quality_metrics(raw, metrics, f"{root}/_checkpoint"):
+        query.awaitTermination()
+    return metrics.read()
 
 
 def stream_silver_upsert(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -1,103 +1,91 @@
 """Running bronze-contract metrics over a raw trip stream, with alerts.
 
-Row count and missing counts are sums; ``duplicate_count`` needs to know,
-per trip key, whether it has now been seen more than once. A stateful
-operator keyed by the trip key keeps one running count per key in the state
-store and reports, per micro-batch, the rows it saw and whether the key
-just became a duplicate. Each micro-batch's small per-key output is summed
-and added to the stored running metrics; the micro-batch id is stored with
-them, so a replayed micro-batch is not counted twice.
+Row and missing counts are one streaming total. ``duplicate_count`` needs to
+know which trip keys came more than once: a streaming count per key, combined
+before the shuffle, reports them, and each is stored once. Both are built-in
+aggregates, and both write what holds after a micro-batch, so a replayed
+micro-batch is not counted twice.
 """
 
 from __future__ import annotations
 
 import logging
 
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.streaming.state import GroupStateTimeout
 
-from strata.schema import TRIP_KEY
-from strata.sources.layers import VersionedTable
+from strata.schema import RAW_TRIP_SCHEMA, TRIP_KEY
+from strata.sources.layers import VersionedTable, path_exists
 
 log = logging.getLogger(__name__)
 
-METRIC_ROWS = (("row_count", ""), ("missing_count", "VendorID"), ("missing_count", "tpep_pickup_datetime"),
-               ("missing_count", "tpep_dropoff_datetime"),
-               ("duplicate_count", "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime"))
-
-_KEY_OUT = T.StructType([T.StructField(n, T.LongType()) for n in ("rows", "became_duplicate", "missing_vendor",
-                                                                   "missing_pickup", "missing_dropoff")])
-_KEY_STATE = T.StructType([T.StructField("seen", T.LongType())])
-
 METRICS_SCHEMA = T.StructType([T.StructField("metric", T.StringType()), T.StructField("columns", T.StringType()),
-                               T.StructField("value", T.LongType()), T.StructField("batch_id", T.LongType())])
+                               T.StructField("value", T.LongType())])
 
 
-def _per_key(key, batches, state):
-    seen = state.get[0] if state.exists else 0
-    rows = sum(len(b) for b in batches)
-    total = seen + rows
-    complete = all(k is not None and not pd.isna(k) for k in key)
-    state.update((total,))
-    yield pd.DataFrame({
-        "rows": [rows], "became_duplicate": [int(complete and seen < 2 <= total)],
-        "missing_vendor": [rows if key[0] is None or pd.isna(key[0]) else 0],
-        "missing_pickup": [rows if key[1] is None or pd.isna(key[1]) else 0],
-        "missing_dropoff": [rows if key[2] is None or pd.isna(key[2]) else 0],
-    })
+def running_totals(raw: DataFrame) -> DataFrame:
+    """One row: how many rows came, and how many lack each key column."""
+    return raw.agg(F.count(F.lit(1)).alias("rows"), *(F.count_if(F.col(k).isNull()).alias(k) for k in TRIP_KEY))
 
 
-def key_deltas(raw: DataFrame) -> DataFrame:
-    """Per key and micro-batch: rows seen, missing key parts, new duplicate flag."""
-    keys = list(TRIP_KEY)
-    return raw.select(*keys).groupBy(*keys).applyInPandasWithState(
-        _per_key, _KEY_OUT, _KEY_STATE, "update", GroupStateTimeout.NoTimeout)
+def repeated_keys(raw: DataFrame) -> DataFrame:
+    """Keys without NULL parts that came in more than one row."""
+    return raw.select(*TRIP_KEY).dropna().groupBy(*TRIP_KEY).count().where("count > 1").select(*TRIP_KEY)
 
 
 class RunningMetrics:
-    """Stored running totals of the stream's metrics, updated once per micro-batch."""
+    """The stored metrics of a stream, and an alert for each check that turned failing."""
 
     def __init__(self, spark: SparkSession, path: str, alerts_path: str):
         self.spark = spark
-        self.table = VersionedTable(spark, path, METRICS_SCHEMA, ("metric", "columns"))
+        self.totals = VersionedTable(spark, f"{path}/totals", METRICS_SCHEMA, ("metric", "columns"))
+        self.repeated_path = f"{path}/repeated_keys"
         self.alerts_path = alerts_path
 
-    def current(self) -> dict:
-        if not self.table.exists():
-            return {"batch_id": -1, **{m: 0 for m in METRIC_ROWS}}
-        rows = self.table.read().collect()
-        out = {(r.metric, r.columns): r.value for r in rows}
-        out["batch_id"] = max(r.batch_id for r in rows)
-        return out
-
-    def apply(self, deltas: DataFrame, batch_id: int) -> None:
-        state = self.current()
-        if batch_id <= state["batch_id"]:
-            return
-        d = deltas.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in _KEY_OUT.fieldNames()]).first()
-        add = [d["rows"], d["missing_vendor"], d["missing_pickup"], d["missing_dropoff"], d["became_duplicate"]]
-        new = [(m, c, int(state.get((m, c), 0)) + int(a), batch_id) for (m, c), a in zip(METRIC_ROWS, add)]
-        self._alert(state, new, batch_id)
-        self.table.overwrite(self.spark.createDataFrame(new, METRICS_SCHEMA))
-
-    def _alert(self, before: dict, after, batch_id: int) -> None:
-        """Alert on checks that turn failing: missing and duplicate counts must stay 0."""
-        turned = [(m, c, v) for m, c, v, _ in after if m != "row_count" and v > 0 and before.get((m, c), 0) == 0]
-        if turned:
-            for m, c, v in turned:
-                log.warning("quality check failing on stream: %s(%s) = %s at micro-batch %s", m, c, v, batch_id)
-            self.spark.createDataFrame([(batch_id, m, c, v) for m, c, v in turned],
-                                       "batch_id long, metric string, columns string, value long") \
-                .write.mode("append").parquet(self.alerts_path)
-
-
-def start_quality_metrics(raw: DataFrame, metrics: RunningMetrics, checkpoint: str) -> StreamingQuery:
-    def apply(batch: DataFrame, batch_id: int) -> None:
-        metrics.apply(batch, batch_id)
-
-    return (key_deltas(raw).writeStream.outputMode("update").foreachBatch(apply)
-            .option("checkpointLocation", checkpoint).trigger(availableNow=True).start())
+    def _repeated(self) -> DataFrame:
+        schema = T.StructType([*(RAW_TRIP_SCHEMA[k] for k in TRIP_KEY), T.StructField("batch_id", T.LongType())])
+        if not path_exists(self.spark, self.repeated_path):
+            return self.spark.createDataFrame([], schema)
+        return self.spark.read.schema(schema).parquet(self.repeated_path)
+
+    def read(self) -> DataFrame:
+        """One row per metric, as of the last micro-batch."""
+        duplicates = self._repeated().agg(F.count("*").alias("value")).select(
+            F.lit("duplicate_count").alias("metric"), F.lit(",".join(TRIP_KEY)).alias("columns"), "value")
+        return self.totals.read().unionByName(duplicates)
+
+    def keep_totals(self, totals: DataFrame, batch_id: int) -> None:
+        row = totals.first()
+        before = {r["columns"]: r["value"] for r in self.totals.read().collect()} if self.totals.exists() else {}
+        self._alert("missing_count", {k: row[k] for k in TRIP_KEY if row[k] and not before.get(k)}, batch_id)
+        rows = [("row_count", "", row["rows"]), *(("missing_count", k, row[k]) for k in TRIP_KEY)]
+        self.totals.overwrite(self.spark.createDataFrame(rows, METRICS_SCHEMA))
+
+    def keep_repeated(self, keys: DataFrame, batch_id: int) -> None:
+        """Store the keys that no earlier micro-batch has reported."""
+        earlier = self._repeated().where(F.col("batch_id") < batch_id)
+        first = not earlier.limit(1).collect()
+        path = f"{self.repeated_path}/batch_id={batch_id}"
+        keys.join(earlier, list(TRIP_KEY), "left_anti").write.mode("overwrite").parquet(path)
+        new = self.spark.read.parquet(path).count() if first else 0
+        self._alert("duplicate_count", {",".join(TRIP_KEY): new} if new else {}, batch_id)
+
+    def _alert(self, metric: str, failing: dict[str, int], batch_id: int) -> None:
+        """Missing and duplicate counts must stay 0; log and store those that no longer are."""
+        for columns, value in failing.items():
+            log.warning("quality check failing on stream: %s(%s) = %s at micro-batch %s", metric, columns, value, batch_id)
+        if failing:
+            (self.spark.createDataFrame([(c, v) for c, v in failing.items()], "columns string, value long")
+             .write.mode("overwrite").parquet(f"{self.alerts_path}/metric={metric}/batch_id={batch_id}"))
+
+
+def start_quality_metrics(raw: DataFrame, metrics: RunningMetrics, checkpoint: str) -> list[StreamingQuery]:
+    """Start the two queries that keep ``metrics`` up to date."""
+    def start(table: DataFrame, mode: str, keep, name: str) -> StreamingQuery:
+        return (table.writeStream.outputMode(mode).foreachBatch(keep).option("checkpointLocation", f"{checkpoint}/{name}")
+                .trigger(availableNow=True).start())
+
+    return [start(running_totals(raw), "complete", metrics.keep_totals, "totals"),
+            start(repeated_keys(raw), "update", metrics.keep_repeated, "repeated")]

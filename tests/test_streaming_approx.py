@@ -4,8 +4,11 @@ import math
 
 from pyspark.sql import functions as F
 
+from strata.config import work_dir
 from strata.plans import approx_jobs, raw_reports, reports
+from strata.sources.raw import stream_delivery
 from strata.streaming import jobs as streaming
+from strata.streaming.quality import RunningMetrics, start_quality_metrics
 from tests.conftest import duck, rows_equal
 
 
@@ -27,6 +30,28 @@ def test_stream_quality_metrics_equal_batch_profile(spark, small_dir):
     assert got[("duplicate_count", "VendorID,tpep_pickup_datetime,tpep_dropoff_datetime")] == dup.repeated_keys
 
 
+def test_stream_quality_metrics_do_not_depend_on_the_micro_batches(spark, odd_dir):
+    root = work_dir(spark, "t-metrics")
+    spark.read.parquet(f"{odd_dir}/trip_records.parquet").repartition(3).write.parquet(f"{root}/raw")
+    metrics = RunningMetrics(spark, f"{root}/metrics", f"{root}/alerts")
+    raw = stream_delivery(spark, f"{root}/raw", optional=(), max_files_per_trigger=1)
+    for query in start_quality_metrics(raw, metrics, f"{root}/_checkpoint"):
+        query.awaitTermination()
+        assert len(query.recentProgress) >= 3
+    key = "VendorID, tpep_pickup_datetime, tpep_dropoff_datetime"
+    con = duck(odd_dir)
+    rows, *missing = con.execute("SELECT count(*), count(*) - count(VendorID), count(*) - count(tpep_pickup_datetime), "
+                                 "count(*) - count(tpep_dropoff_datetime) FROM trip_records").fetchone()
+    repeated = con.execute(f"SELECT count(*) FROM (SELECT {key} FROM trip_records WHERE VendorID IS NOT NULL AND "
+                           "tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime IS NOT NULL "
+                           f"GROUP BY {key} HAVING count(*) > 1)").fetchone()[0]
+    expected = {("row_count", ""): rows, ("duplicate_count", key.replace(" ", "")): repeated,
+                **{("missing_count", k): n for k, n in zip(key.split(", "), missing)}}
+    assert {(r["metric"], r["columns"]): r["value"] for r in metrics.read().collect()} == expected
+    alerts = [(r["metric"], r["columns"]) for r in spark.read.parquet(f"{root}/alerts").collect()]
+    assert sorted(alerts) == sorted(k for k, v in expected.items() if k[0] != "row_count" and v)
+
+
 def test_quantiles_are_exact_for_small_groups(spark, small_dir):
     got = {r.VendorID: r for r in approx_jobs.approx_fare_quantiles_by_vendor(spark, small_dir).collect()}
     con = duck(small_dir)
