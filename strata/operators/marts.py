@@ -75,20 +75,6 @@ def to_long(marts: dict[str, DataFrame]) -> DataFrame:
     return out
 
 
-def from_long(long: DataFrame) -> dict[str, DataFrame]:
-    """Inverse of ``to_long``: typed marts from the long form."""
-    def part(name):
-        return long.where(F.col("mart") == name)
-    return {
-        "revenue_by_day": part("revenue_by_day").select(F.col("key").cast("date").alias("date"),
-                                                        F.col("value").alias("total_revenue")),
-        "revenue_by_vendor": part("revenue_by_vendor").select(F.col("key").cast("int").alias("VendorID"),
-                                                              F.col("value").alias("total")),
-        "hourly_trips": part("hourly_trips").select(F.col("key").cast("int").alias("hour"),
-                                                    F.col("value").cast("bigint").alias("trip_count")),
-    }
-
-
 def sorted_long(long: DataFrame) -> DataFrame:
     """Number each mart's rows in key order (NULL key first), for display.
 

@@ -24,7 +24,6 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from strata.schema import TRIP_KEY
 
 METRICS = ("row_count", "missing_count", "duplicate_count", "min")
 OPERATORS = (">", ">=", "=", "<", "<=")
@@ -236,7 +235,3 @@ def checks_from_rows(rows) -> dict[str, list[Check]]:
         out.setdefault(d, []).append(Check(r["metric"], tuple(r["columns"] or ()), r["op"], float(r["threshold"]),
                                            int(r["check_id"])))
     return out
-
-
-def key_checks(keys=TRIP_KEY) -> Check:
-    return Check("duplicate_count", tuple(keys), "=", 0)

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from strata.functions.dates import date_of, hour_of, minutes_between
 from strata.operators import marts as M
-from strata.operators.cleaning import clean, rejects_by_rule, split_quarantine
+from strata.operators.cleaning import clean, rejects_by_rule
 from strata.plans.sql_fragments import SILVER_OF_BRONZE_SQL
 from strata.sources.tables import TripTables
 
@@ -256,11 +256,6 @@ SELECT rule, rejected_rows FROM (
 """
 
 
-def silver_quarantine_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Rejected bronze rows with every rule each breaks (not stored)."""
-    return split_quarantine(TripTables(spark, data_dir).bronze_trips())[1]
-
-
 def mart_drift_vs_stored(spark: SparkSession, data_dir: str) -> DataFrame:
     """Fresh daily revenue against the stored mart, date by date, before replacing it.
 

@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from pyspark.sql import SparkSession
 
-from strata.operators.marts import MART_NAMES
 from strata.schema import (
     BRONZE_SCHEMA,
     BRONZE_SCHEMA_WITH_OPTIONAL,
     HOURLY_TRIPS_SCHEMA,
-    MART_LONG_SCHEMA,
     REVENUE_BY_DAY_SCHEMA,
     REVENUE_BY_VENDOR_SCHEMA,
     TRIP_KEY,
@@ -54,10 +52,3 @@ class TripStore:
 
     def stage_path(self, name: str) -> str:
         return f"{self.root}/_staging/{name}"
-
-    def mart_names(self):
-        return MART_NAMES
-
-    @staticmethod
-    def long_schema():
-        return MART_LONG_SCHEMA

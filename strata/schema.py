@@ -65,15 +65,3 @@ MART_LONG_SCHEMA = struct((("mart", T.StringType()), ("key", T.StringType()), ("
 
 # Columns the survivor rule of deduplication ranks first, largest wins.
 SURVIVOR_PRIORITY = ("total_amount", "fare_amount", "trip_distance", "passenger_count")
-
-
-def with_partitions(schema: T.StructType) -> T.StructType:
-    """Append ``year`` and ``month`` to a trip schema that lacks them."""
-    names = set(schema.fieldNames())
-    extra = [T.StructField(n, t, True) for n, t in PARTITION_FIELDS if n not in names]
-    return T.StructType(list(schema.fields) + extra)
-
-
-def simple_type_name(dtype: T.DataType) -> str:
-    """Spark SQL type name as users write it: ``int``, ``bigint``, ``timestamp_ntz``."""
-    return dtype.simpleString()
