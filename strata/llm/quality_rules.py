@@ -22,7 +22,7 @@ BASE_COLUMNS = ("n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_w
 #: A group with fewer texts than this takes the sketch of its language, and a small language that of the corpus.
 MIN_GROUP = 200
 #: A fence lies so many interquartile ranges outside the quartiles.
-FENCE_WIDTH = 6.0
+FENCE_WIDTH = 3.0
 #: The measures held against fences, and the least range taken for each, so that very even groups reject nothing usual.
 MEASURES = {"word_length": 0.5, "symbol_share": 0.02, "duplicate_line_share": 0.1}
 

@@ -165,6 +165,16 @@ def test_far_outliers_fail_and_usual_texts_stay(spark):
     assert [r["id"] for r in judged.where("not kept").collect()] == [999]
 
 
+def test_texts_moderately_full_of_symbols_fail(spark):
+    rng = random.Random(9)
+    plain = [[f"word{rng.randint(1000, 9999)}" for _ in range(40)] for _ in range(300)]
+    menus = [" | ".join(" ".join(words[i:i + 2]) for i in range(0, 40, 2)) + " | " * 10 for words in plain[:5]]
+    rows = [(i, t, "en", "s") for i, t in enumerate([*map(" ".join, plain), *menus])]
+    measured = quality_rules.measure(spark.createDataFrame(rows, "id long, text string, lang string, source string"))
+    assert all(0.08 < r["n_symbols"] / r["word_chars"] < 0.12 for r in measured.where("id >= 300").collect())
+    assert {r["id"] for r in quality_rules.judge(measured).where("not kept").collect()} == set(range(300, 305))
+
+
 def test_suffixes_sort_like_slices():
     rng = np.random.default_rng(3)
     for _ in range(400):
