@@ -16,8 +16,8 @@ from pyspark.sql import functions as F
 
 from strata.llm.frames import let, read_table, stored
 
-#: Shorter repeated runs, such as headings, are left alone.
-RUN_WORDS = 8
+#: Whole header and footer lines count as runs; lines of one or two words that recur by chance are left alone.
+RUN_WORDS = 3
 
 
 def _windows(lines: DataFrame) -> DataFrame:
@@ -34,7 +34,7 @@ def _windows(lines: DataFrame) -> DataFrame:
                         F.xxhash64(F.collect_list("_hash").over(frame)).alias("content"))
 
     spans = placed.select("_order", "_row", window(onwards).alias("a"), window(up_to).alias("b"))
-    return (spans.select("_order", "_row", F.explode(F.array("a", "b")).alias("w")).where(F.col("w.words") >= RUN_WORDS)
+    return (spans.select("_order", "_row", F.explode(F.array_distinct(F.array("a", "b"))).alias("w")).where(F.col("w.words") >= RUN_WORDS)
             .select("_order", "_row", F.col("w.first").alias("_first"), F.col("w.last").alias("_last"),
                     F.col("w.least._hash").alias("_print"), F.col("w.least._line").alias("_at"), F.col("w.content").alias("_content")))
 

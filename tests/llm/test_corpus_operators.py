@@ -100,6 +100,13 @@ def test_repeated_line_runs_go_and_the_first_stays(spark):
     assert got == {1: (rows[0][1], 0), 2: ("something new", 2), 3: (rows[2][1], 0), 4: (None, 0)}
 
 
+def test_short_footers_stay_only_in_the_first_text(spark):
+    rows = [(i, f"Yes\nstory number {i} begins\nAll rights reserved.") for i in range(20)]
+    got = line_dedup.drop_repeated_lines(spark.createDataFrame(rows, "doc_id long, text string"), "text", "doc_id").collect()
+    assert {r["doc_id"]: r["text"] for r in got} == {
+        i: t if i == 0 else f"Yes\nstory number {i} begins" for i, t in rows}
+
+
 def test_packing_holds_every_id_once_with_little_padding(docs):
     from tokenizers import Tokenizer
 
