@@ -4,9 +4,9 @@ Lines are hashed. A window is the shortest stretch of lines with enough words
 from (or up to) a line, so it depends only on its own content, and every
 repeated run with that many words holds whole windows that together cover it.
 The smallest line hash of a window is its fingerprint: equal windows always
-share it. Positions with a repeated fingerprint are joined, the match is
-extended both ways to the whole window, and every line in a window that
-occurred earlier is deleted.
+share it, so windows whose fingerprint occurs at one place only are passed
+over. The others are grouped by a hash of their whole content, and every line
+in a window that occurred earlier is deleted.
 """
 
 from __future__ import annotations
