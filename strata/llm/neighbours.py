@@ -1,17 +1,17 @@
 """Nearest vectors through balanced posting lists.
 
 A bounded sample is halved again and again into equally full clusters, whose
-centroids stay in memory as a graph of near centroids. Every vector is posted
-to its nearest cluster and, near a boundary, to further ones. A query walks
-the graph to the centroids around it and reads the lists whose centroid is
-hardly farther than the nearest. Lists are split into parts of bounded size,
-so that no task holds more than one part.
+centroids stay in memory. Every vector is posted to its nearest cluster and,
+near a boundary, to further ones. A query reads all lists whose centroid is
+not much farther than the nearest. How much is measured: some queries are
+compared with every vector, and the lists must hold nearly all they find.
+Lists are split into parts of bounded size, and so are the queries that read
+them, so that no task holds more than one part of each.
 """
 
 from __future__ import annotations
 
 from collections.abc import Iterator
-from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
@@ -25,13 +25,14 @@ from strata.llm.frames import read_table, stored
 FIT_ROWS = 40_000
 LIST_ROWS = 400
 MAX_LISTS = 4096
-#: A part of a list has about this many vectors at most.
+#: A part of a list has about this many vectors at most, and a part of the queries too.
 PART_ROWS = 20_000
-#: A vector is posted to clusters up to this many times as far as the nearest one, a query reads lists up to that.
-POST_RATIO, READ_RATIO = 1.05, 1.4
-GRAPH_EDGES = 24
-BEAM = 96
-VECTORS_AT_ONCE = 2_000
+#: A vector is posted to clusters up to this many times as far as the nearest one.
+POST_RATIO = 1.05
+#: The lists read must hold this share of the true neighbours of so many trial queries.
+RECALL, TRIALS = 0.999, 200
+VECTORS_AT_ONCE = 500
+ROWS_AT_ONCE = 20_000
 
 
 def _balanced(points: np.ndarray, size: float) -> list[np.ndarray]:
@@ -48,63 +49,22 @@ def _balanced(points: np.ndarray, size: float) -> list[np.ndarray]:
     return _balanced(points[order[:len(order) // 2]], size) + _balanced(points[order[len(order) // 2:]], size)
 
 
-@dataclass
-class CentroidGraph:
-    """Centroids with links to their nearest ones, searched from a few entries outwards."""
-
-    centroids: np.ndarray
-    links: np.ndarray
-    entries: np.ndarray
-
-    @classmethod
-    def build(cls, points: np.ndarray, lists: int) -> CentroidGraph:
-        centroids = np.array(_balanced(points, len(points) / lists))
-        apart = np.stack([((centroids - c) ** 2).sum(axis=1) for c in centroids])
-        np.fill_diagonal(apart, np.inf)
-        links = np.argsort(apart, axis=1)[:, :min(GRAPH_EDGES, len(centroids) - 1)]
-        return cls(centroids, links, np.unique(np.linspace(0, len(centroids) - 1, BEAM // 2).astype(np.int64)))
-
-    def search(self, vectors: np.ndarray, ratio: float) -> tuple[np.ndarray, np.ndarray]:
-        """The centroids found nearest to each vector, nearest first, and their distances (infinite past the last).
-
-        The walk goes on from centroids up to ``ratio`` times as far as the nearest.
-        """
-        n, width = len(vectors), min(BEAM, len(self.centroids))
-        rows = np.arange(n)[:, None]
-        seen = np.zeros((n, len(self.centroids)), bool)
-        vector_norms, centroid_norms = (vectors ** 2).sum(axis=1), (self.centroids ** 2).sum(axis=1)
-
-        def distances(of: np.ndarray, to: np.ndarray) -> np.ndarray:
-            products = np.matmul(self.centroids[to], vectors[of][:, :, None])[:, :, 0]
-            return np.sqrt(np.maximum(centroid_norms[to] + vector_norms[of][:, None] - 2 * products, 0))
-
-        beam = np.tile(self.entries, (n, 1))
-        far, done = distances(np.arange(n), beam), np.zeros(beam.shape, bool)
-        seen[rows, beam] = True
-        while self.links.shape[1]:
-            waiting = np.where(done | np.isinf(far), np.inf, far)
-            # Far centroids cannot lead to a list that is read, once the nearest is known.
-            pick = waiting.argmin(axis=1)
-            open_rows = np.flatnonzero(waiting[np.arange(n), pick] <= ratio * far.min(axis=1) + 1e-12)
-            if not len(open_rows):
-                break
-            pick = pick[open_rows]
-            done[open_rows, pick] = True
-            near = self.links[beam[open_rows, pick]]
-            found = np.where(seen[open_rows[:, None], near], np.inf, distances(open_rows, near))
-            seen[open_rows[:, None], near] = True
-            ids = np.concatenate([beam[open_rows], near], axis=1)
-            all_far = np.concatenate([far[open_rows], found], axis=1)
-            all_done = np.concatenate([done[open_rows], np.zeros(near.shape, bool)], axis=1)
-            if ids.shape[1] > beam.shape[1] and beam.shape[1] < width:
-                grow = min(width, ids.shape[1]) - beam.shape[1]
-                beam = np.pad(beam, ((0, 0), (0, grow)))
-                far, done = np.pad(far, ((0, 0), (0, grow)), constant_values=np.inf), np.pad(done, ((0, 0), (0, grow)))
-            best = np.argsort(all_far, axis=1)[:, :beam.shape[1]]
-            own = np.arange(len(open_rows))[:, None]
-            beam[open_rows], far[open_rows], done[open_rows] = ids[own, best], all_far[own, best], all_done[own, best]
-        order = np.argsort(far, axis=1)
-        return beam[rows, order], far[rows, order]
+def _distances(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
+    """Distance of every vector to every point."""
+    squares = (vectors ** 2).sum(axis=1)[:, None] + (points ** 2).sum(axis=1) - 2 * (vectors @ points.T)
+    return np.sqrt(np.maximum(squares, 0))
+
+
+def _within(far: np.ndarray, ratio: float) -> np.ndarray:
+    """Which lists each vector goes to: all whose centroid is up to ``ratio`` times as far as the nearest."""
+    return far <= ratio * far.min(axis=1, keepdims=True) + 1e-12
+
+
+def _needed_ratios(query: np.ndarray, near: np.ndarray, centroids: np.ndarray) -> np.ndarray:
+    """The smallest ratio at which the query reads a list that holds each of its ``near`` vectors."""
+    far = _distances(query[None], centroids)[0]
+    posted = _within(_distances(near, centroids), POST_RATIO)
+    return np.where(posted, far, np.inf).min(axis=1) / max(far.min(), 1e-9)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
@@ -118,20 +78,50 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _post(rows: DataFrame, graph, ratio: float, dimensions: int) -> DataFrame:
-    """A row for each list that a ``_vector`` goes to."""
-    names = rows.columns
-
+def _post(rows: DataFrame, centroids, ratio: float, dimensions: int, keep: list[str]) -> DataFrame:
+    """A row with the columns ``keep`` for each list that a ``_vector`` goes to."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), VECTORS_AT_ONCE):
                 batch = whole.slice(at, VECTORS_AT_ONCE)
-                lists, far = graph.value.search(_matrix(batch.column("_vector"), dimensions), ratio)
-                row, place = np.nonzero(far <= ratio * far[:, :1] + 1e-12)
-                yield pa.RecordBatch.from_arrays(
-                    [*batch.take(pa.array(row)).columns, pa.array(lists[row, place].astype(np.int32))], [*names, "_list"])
+                row, lists = np.nonzero(_within(_distances(_matrix(batch.column("_vector"), dimensions), centroids.value), ratio))
+                for i in range(0, len(row), ROWS_AT_ONCE):
+                    taken = batch.select(keep).take(pa.array(row[i:i + ROWS_AT_ONCE]))
+                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(lists[i:i + ROWS_AT_ONCE].astype(np.int32))], [*keep, "_list"])
 
-    return rows.mapInArrow(post, T.StructType([*rows.schema.fields, T.StructField("_list", T.IntegerType())]))
+    return rows.mapInArrow(post, T.StructType([*(rows.schema[c] for c in keep), T.StructField("_list", T.IntegerType())]))
+
+
+def _reading_ratio(vectors: DataFrame, asked: DataFrame, centroids, k: int, dimensions: int) -> float:
+    """The ratio up to which queries must read lists, from the true neighbours of some of them."""
+    trials = _matrix(asked.orderBy(F.xxhash64("_vector")).limit(TRIALS).select("_vector").toArrow()["_vector"], dimensions)
+    if not len(trials):
+        return 1.0
+    shared = vectors.sparkSession.sparkContext.broadcast(trials)
+
+    def compare(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        queries = shared.value
+        far, near = np.zeros((len(queries), 0)), np.zeros((len(queries), 0, dimensions))
+        for whole in batches:
+            for at in range(0, len(whole), ROWS_AT_ONCE):
+                table = _matrix(whole.slice(at, ROWS_AT_ONCE).column("_vector"), dimensions)
+                found = _distances(queries, table)
+                best = np.argpartition(found, min(k, len(table) - 1), axis=1)[:, :k + 1]
+                far = np.concatenate([far, np.take_along_axis(found, best, axis=1)], axis=1)
+                near = np.concatenate([near, table[best]], axis=1)
+                best = np.argsort(far, axis=1)[:, :k + 1]
+                far, near = np.take_along_axis(far, best, axis=1), np.take_along_axis(near, best[:, :, None], axis=1)
+        if far.shape[1]:
+            needed = np.concatenate([_needed_ratios(q, n, centroids.value) for q, n in zip(queries, near)])
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(np.repeat(np.arange(len(queries)), far.shape[1])), pa.array(far.ravel()), pa.array(needed)], ["trial", "far", "needed"])
+
+    nearest_first = Window.partitionBy("trial").orderBy("far")
+    found = (vectors.select("_vector").mapInArrow(compare, "trial long, far double, needed double")
+             .withColumn("n", F.row_number().over(nearest_first)).where(F.col("n") <= k + 1).select("far", "needed").toArrow())
+    # A query that is in the table always finds itself, which says nothing about the others.
+    needed = found["needed"].to_numpy()[found["far"].to_numpy() > 1e-6]
+    return max(1.0, float(np.quantile(needed, RECALL, method="higher"))) if len(needed) else 1.0
 
 
 def nearest(vectors: DataFrame, queries: DataFrame, id_column: str, vector: str, k: int = 10) -> DataFrame:
@@ -156,15 +146,21 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_column: str, vector: str,
                   .where(F.col("_n") <= k + 1).drop("_n"), "vectors")
     rows = kept.count()
     sample = kept.orderBy(F.xxhash64("_vector"), "_id").limit(FIT_ROWS).select("_vector").toArrow()["_vector"]
-    graph = spark.sparkContext.broadcast(CentroidGraph.build(_matrix(sample, dimensions), int(np.clip(rows // LIST_ROWS, 1, MAX_LISTS))))
+    size = len(sample) / int(np.clip(rows // LIST_ROWS, 1, MAX_LISTS))
+    centroids = spark.sparkContext.broadcast(np.array(_balanced(_matrix(sample, dimensions), size)))
 
-    posted = stored(_post(kept, graph, POST_RATIO, dimensions), "postings")
+    posted = stored(_post(kept, centroids, POST_RATIO, dimensions, kept.columns), "postings")
     parts = posted.groupBy("_list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("_parts"))
     asked = (queries.where(F.col(id_column).isNotNull() & _usable(F.col(vector)) & (F.size(vector) == dimensions))
              .select(F.col(id_column).alias("query_id"), F.transform(vector, lambda x: x.cast("double") + 0.0).alias("_vector")))
-    reading = (_post(asked.select("_vector").distinct(), graph, READ_RATIO, dimensions).join(parts, "_list")
-               .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts"))
-    lists = posted.join(parts, "_list").withColumn("_part", F.pmod(F.xxhash64("_id"), F.col("_parts")).cast("int")).drop("_parts")
+    points = stored(asked.select("_vector").distinct().withColumn("_query", F.monotonically_increasing_id()), "queries")
+    shares = max(1, -(-points.count() // PART_ROWS))
+    ratio = _reading_ratio(kept, points, centroids, k, dimensions)
+    reading = (_post(points, centroids, ratio, dimensions, points.columns).join(parts, "_list")
+               .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
+               .withColumn("_share", F.pmod(F.xxhash64("_query"), F.lit(shares)).cast("int")))
+    lists = (posted.join(parts, "_list").withColumn("_part", F.pmod(F.xxhash64("_id"), F.col("_parts")).cast("int")).drop("_parts")
+             .withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))))
 
     def compare(own: pa.Table, candidates: pa.Table) -> pa.Table:
         asking, table = _matrix(own["_vector"], dimensions), _matrix(candidates["_vector"], dimensions)
@@ -182,13 +178,13 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_column: str, vector: str,
             found.append(ids[near][best])
             score.append(far[best])
         place = np.concatenate([*place, np.zeros(0, np.int64)]).astype(np.int64)
-        return pa.table({"_vector": own["_vector"].take(pa.array(place)), "_id": np.concatenate([*found, ids[:0]]),
+        return pa.table({"_query": own["_query"].take(pa.array(place)), "_id": np.concatenate([*found, ids[:0]]),
                          "score": np.concatenate([*score, np.zeros(0)])})
 
-    near = (reading.groupBy("_list", "_part").cogroup(lists.groupBy("_list", "_part"))
-            .applyInArrow(compare, T.StructType([kept.schema["_vector"], kept.schema["_id"], T.StructField("score", T.DoubleType())])))
+    near = (reading.groupBy("_list", "_part", "_share").cogroup(lists.groupBy("_list", "_part", "_share"))
+            .applyInArrow(compare, T.StructType([points.schema["_query"], kept.schema["_id"], T.StructField("score", T.DoubleType())])))
     ranked = Window.partitionBy("query_id").orderBy("score", "_id")
-    return (asked.distinct().join(near.distinct(), "_vector").where("query_id != _id")
+    return (asked.distinct().join(points, "_vector").join(near.distinct(), "_query").where("query_id != _id")
             .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("_id").alias(id_column), "score"))
 

@@ -256,6 +256,16 @@ def test_nearest_vectors_reach_the_recall(spark):
     assert len(got) == 30 and np.mean(hits) >= 0.9
 
 
+def test_recall_holds_with_many_lists(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "LIST_ROWS", 10)
+    points = np.random.default_rng(7).normal(size=(8000, 32))
+    points /= np.sqrt((points ** 2).sum(axis=1))[:, None]
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, v array<double>")
+    got = {(r["query_id"], r["id"]) for r in neighbours.nearest(table, table.where("id % 100 = 0"), "id", "v").collect()}
+    want = {(q, int(i)) for q in range(0, 8000, 100) for i in np.argsort(-(points @ points[q]))[1:11]}
+    assert len(got & want) / len(want) >= 0.98
+
+
 def test_pieces_restore_every_text(docs):
     encoded = pieces.encode_texts(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("original")), "original", MODEL)
     assert pieces.decode_texts(encoded, "ids", MODEL).where("text != original").count() == 0
