@@ -38,8 +38,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, folder: st
 def cut_repeated_passages(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:
     """Cut long passages that still occur more than once; a character cut in half goes whole."""
     cut = substring_dedup.drop_repeated_passages(docs, "text")
-    text = F.replace(F.make_valid_utf8(F.col("kept").cast("string")), F.lit("�"), F.lit(""))
-    return _with_text(docs, cut.withColumn("text", text))
+    return _with_text(docs, cut.withColumn("text", substring_dedup.whole_characters("text", "removed")))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, folder: str) -> DataFrame:

@@ -18,6 +18,7 @@ import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from strata.llm.frames import read_table, stored
 from strata.llm.suffix_order import suffix_array
@@ -305,6 +306,19 @@ def drop_repeated_passages(docs: DataFrame, text: str) -> DataFrame:
     return joined.mapInArrow(cut, ", ".join([*(f"`{n}` {joined.schema[n].dataType.simpleString()}" for n in names), added]))
 
 
+@F.arrow_udf(T.StringType())
+def whole_characters(texts: pa.Array, removed: pa.Array) -> pa.Array:
+    """The texts without the removed stretches of bytes and without the characters these cut in half."""
+    left = []
+    for text, stretches in zip(texts.to_pylist(), removed.to_pylist()):
+        if stretches:
+            data = text.encode()
+            edges = [0, *(x for s in stretches for x in (s["start"], s["end"])), len(data)]
+            text = "".join(data[a:b].decode(errors="ignore") for a, b in zip(edges[::2], edges[1::2]))
+        left.append(text)
+    return pa.array(left, pa.string())
+
+
 def dedup_documents(spark: SparkSession, folder: str) -> DataFrame:
     """What is cut from every document, and a digest of what remains."""
     cut = drop_repeated_passages(read_table(spark, folder, "documents").select("doc_id", "text"), "text")

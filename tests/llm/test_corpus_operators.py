@@ -13,6 +13,7 @@ import pytest
 import xxhash
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from strata.llm import (
     components,
     line_dedup,
@@ -204,6 +205,14 @@ def test_repeated_passages_equal_brute_force(docs, monkeypatch, largest):
     assert Counter(bytes(r["kept"]) for r in substring_dedup.drop_repeated_passages(docs, "text").collect()) == Counter(want)
 
 
+def test_only_characters_cut_in_half_go(spark):
+    # Made up: replacement characters as in badly decoded pages, and letters that share only their last byte.
+    rows = [(1, f"left \ufffd \u00e9{PASSAGE}1", 0), (2, f"\u0129{PASSAGE}2", 0), (3, "whole \ufffd text", 0)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, n_chars long")
+    got = corpus_pipeline.cut_repeated_passages(spark, docs, "").collect()
+    assert {r["doc_id"]: (r["text"], r["n_chars"]) for r in got} == {1: ("left \ufffd 1", 8), 2: ("2", 1), 3: ("whole \ufffd text", 12)}
+
+
 def test_fingerprint_bits_follow_most_shingles():
     text = "The quick  brown fox\tjumps over THE lazy dog"
     words = text.lower().split()
