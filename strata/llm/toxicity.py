@@ -100,25 +100,34 @@ class ToxicityModel:
         return np.where(np.array(words, object) == "", 0, np.rint((odds - WORD_COST) * STEPS)).astype(np.int64)
 
     def segments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-        """Words of each text; text, first word, last word and sum of every stretch above zero."""
+        """Words of each text; text, first word, last word and sum of every maximal scoring segment."""
         words, which, sizes = _words(texts)
         starts = np.cumsum(sizes + 1) - sizes - 1
         steps = np.insert(self.word_scores(words)[which], np.cumsum(sizes) - sizes, -(1 << 42))
-        total = np.cumsum(steps)
-        height = total - np.minimum.accumulate(total)
-        above = np.flatnonzero((height > 0) & (np.r_[0, height[:-1]] == 0))
-        ends = np.flatnonzero((height == 0) & (np.r_[0, height[:-1]] > 0))
-        ends = np.r_[ends, len(height)][:len(above)]
-        if not len(above):
-            none = np.zeros(0, np.int64)
-            return sizes, none, none, none, none.astype(float)
-        inside = np.repeat(np.arange(len(above)), ends - above)
-        places = np.arange(len(inside)) - np.repeat(np.cumsum(ends - above) - (ends - above), ends - above) + above[inside]
-        peak = np.maximum.reduceat(height[places], np.cumsum(ends - above) - (ends - above))
-        at_peak = np.flatnonzero(height[places] == peak[inside])
-        last = places[at_peak[np.unique(inside[at_peak], return_index=True)[1]]]
-        text = np.searchsorted(starts, above, side="right") - 1
-        return sizes, text, above - starts[text] - 1, last - starts[text] - 1, peak / STEPS
+        places, found = np.arange(len(steps)), [np.zeros((3, 0), np.int64)]
+        while len(steps):
+            total = np.cumsum(steps)
+            height = total - np.minimum.accumulate(total)
+            above = np.flatnonzero((height > 0) & (np.r_[0, height[:-1]] == 0))
+            if not len(above):
+                break
+            ends = np.flatnonzero((height == 0) & (np.r_[0, height[:-1]] > 0))
+            ends = np.r_[ends, len(height)][:len(above)]
+            inside = np.repeat(np.arange(len(above)), ends - above)
+            own = np.arange(len(inside)) - np.repeat(np.cumsum(ends - above) - (ends - above), ends - above) + above[inside]
+            peak = np.maximum.reduceat(height[own], np.cumsum(ends - above) - (ends - above))
+            at_peak = np.flatnonzero(height[own] == peak[inside])
+            last = own[at_peak[np.unique(inside[at_peak], return_index=True)[1]]]
+            found.append(np.stack([places[above], places[last], peak]))
+            # What follows a peak is scanned anew; the peak's place keeps it apart from what stands before.
+            rest = own[own >= last[inside]]
+            steps[last] = -peak.max() - 1
+            steps, places = steps[rest], places[rest]
+        first, last, sums = np.concatenate(found, axis=1)
+        order = np.argsort(first)
+        first, last, sums = first[order], last[order], sums[order]
+        text = np.searchsorted(starts, first, side="right") - 1
+        return sizes, text, first - starts[text] - 1, last - starts[text] - 1, sums / STEPS
 
     def evidence(self, sums: np.ndarray, words: np.ndarray) -> np.ndarray:
         """How much rarer than once per clean text of this length such a sum is, as a logarithm; 0 if it is no rarer."""

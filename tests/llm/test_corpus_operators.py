@@ -93,6 +93,15 @@ def test_toxic_words_are_found_in_texts_not_seen(spark):
     assert any(p["first_word"] <= 60 <= p["last_word"] for p in found["passages"])
 
 
+def test_weaker_passages_after_a_peak_are_found(monkeypatch):
+    scores = {"vile": 9, "calm": -8, "nasty": 7, "mild": -5, "rude": 4}
+    monkeypatch.setattr(toxicity.ToxicityModel, "word_scores", lambda self, words: np.array(
+        [scores.get(w, 0) * toxicity.STEPS for w in words], np.int64))
+    model = toxicity.ToxicityModel(np.zeros(1), np.zeros(1), 0.5)
+    _, text, first, last, sums = model.segments(pa.array(["vile calm nasty mild rude", "calm", "rude mild nasty rude"]))
+    assert list(zip(text, first, last, sums)) == [(0, 0, 0, 9), (0, 2, 2, 7), (0, 4, 4, 4), (2, 0, 0, 4), (2, 2, 3, 11)]
+
+
 def test_repeated_line_runs_go_and_the_first_stays(spark):
     run = "one two three four\nfive six seven eight"
     rows = [(1, f"start here\n{run}\nthe end"), (2, f"{run}\nsomething new"), (3, "the end\nstart here"), (4, None)]
