@@ -15,13 +15,13 @@ from __future__ import annotations
 from hashlib import sha256
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, GroupedData, Window
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.frames import read_table, stored
+from strata.llm.frames import stored
 
-#: A task folds this many levels of a tree at once, in blocks of ``2 ** LEVELS`` nodes.
+#: A task folds this many levels of a tree at once, in blocks of at most ``2 ** LEVELS`` nodes.
 LEVELS = 12
 NODE = "_tree long, _at long, _nodes long, _digest string"
 PATH = "_tree long, _at long, _before array<string>, _after array<string>, subroot string, root string"
@@ -41,9 +41,9 @@ class Block:
     and its siblings to the left and to the right.
     """
 
-    def __init__(self, digests: list[str], nodes_in_tree: int):
+    def __init__(self, digests: list[str], nodes_in_tree: int, levels: int):
         nodes, self.slots = [d.encode() for d in digests], []
-        for _ in range(min(LEVELS, (nodes_in_tree - 1).bit_length())):
+        for _ in range(min(levels, (nodes_in_tree - 1).bit_length())):
             slots, parents = [], []
             for at in range(0, len(nodes), 2):
                 left, right = nodes[at], b"".join(nodes[at + 1:at + 2])
@@ -99,31 +99,31 @@ def _place_leaves(leaves: DataFrame, order: list[str]) -> DataFrame:
             .drop("_place", "_part", "_first", "_start", "_named", "_named_part", "_group"))
 
 
-def _block(at: str = "_at") -> Column:
-    return F.shiftright(at, LEVELS).alias("_block")
+def _blocks(nodes: DataFrame, levels: int) -> GroupedData:
+    return nodes.groupBy("_tree", F.shiftright("_at", levels).alias("_block"))
 
 
-def _climb(nodes: DataFrame) -> list[DataFrame]:
+def _climb(nodes: DataFrame, levels: int) -> list[DataFrame]:
     """The given nodes and, block by block, their ancestors until every tree has one."""
 
     def parent(block: pa.Table) -> pa.Table:
         block = block.sort_by("_at")
         tree, at, nodes = (block[c][0].as_py() for c in ("_tree", "_at", "_nodes"))
-        return pa.table([[tree], [at >> LEVELS], [-(-nodes >> LEVELS)], [Block(block["_digest"].to_pylist(), nodes).root]],
+        return pa.table([[tree], [at >> levels], [-(-nodes >> levels)], [Block(block["_digest"].to_pylist(), nodes, levels).root]],
                         ["_tree", "_at", "_nodes", "_digest"])
 
-    levels = [nodes]
-    while (levels[-1].agg(F.max("_nodes")).first()[0] or 1) > 1:
-        levels.append(stored(levels[-1].groupBy("_tree", _block()).applyInArrow(parent, NODE), "tree-nodes"))
-    return levels
+    reached = [nodes]
+    while (reached[-1].agg(F.max("_nodes")).first()[0] or 1) > 1:
+        reached.append(stored(_blocks(reached[-1], levels).applyInArrow(parent, NODE), "tree-nodes"))
+    return reached
 
 
-def _descend(nodes: DataFrame, above: DataFrame) -> DataFrame:
+def _descend(nodes: DataFrame, above: DataFrame, levels: int) -> DataFrame:
     """The path of every node, from the paths of its blocks' roots."""
 
     def paths(block: pa.Table, top: pa.Table) -> pa.Table:
         block, top = block.sort_by("_at"), top.to_pylist()[0]
-        built, rows = Block(block["_digest"].to_pylist(), block["_nodes"][0].as_py()), []
+        built, rows = Block(block["_digest"].to_pylist(), block["_nodes"][0].as_py(), levels), []
         for nth, at in enumerate(block["_at"].to_pylist()):
             own = built.path(nth)
             rows.append({**top, "_at": at, "_before": [s[1].decode() for s in own] + top["_before"],
@@ -132,16 +132,16 @@ def _descend(nodes: DataFrame, above: DataFrame) -> DataFrame:
 
     top_schema = pa.schema([("_tree", pa.int64()), ("_at", pa.int64()), ("_before", pa.list_(pa.string())),
                             ("_after", pa.list_(pa.string())), ("subroot", pa.string()), ("root", pa.string())])
-    return nodes.groupBy("_tree", _block()).cogroup(above.groupBy("_tree", F.col("_at").alias("_block"))).applyInArrow(paths, PATH)
+    return _blocks(nodes, levels).cogroup(above.groupBy("_tree", F.col("_at").alias("_block"))).applyInArrow(paths, PATH)
 
 
-def _prove(leaves: DataFrame, above: DataFrame, claim: str) -> DataFrame:
+def _prove(leaves: DataFrame, above: DataFrame, claim: str, levels: int) -> DataFrame:
     kept = [f for f in leaves.schema.fields if f.name not in ("_tree", "_at", "_nodes", "_digest")]
     names = [f.name for f in kept if f.name != claim]
 
     def proofs(block: pa.Table, top: pa.Table) -> pa.Table:
         block, top = block.sort_by("_at"), top.to_pylist()[0]
-        built = Block(block["_digest"].to_pylist(), block["_nodes"][0].as_py())
+        built = Block(block["_digest"].to_pylist(), block["_nodes"][0].as_py(), levels)
         # The states above the block are rebuilt once and then resumed for each of its leaves.
         upper = [(sha256(b.encode()), b.encode(), a.encode()) for b, a in zip(top["_before"], top["_after"])]
         paths = [built.path(nth) + upper for nth in range(len(block))]
@@ -151,10 +151,10 @@ def _prove(leaves: DataFrame, above: DataFrame, claim: str) -> DataFrame:
         return pa.table([*block.select(names).columns, *map(pa.array, added)], [*names, *PROOF.names])
 
     schema = T.StructType([*(f for f in kept if f.name != claim), *PROOF.fields])
-    return leaves.groupBy("_tree", _block()).cogroup(above.groupBy("_tree", F.col("_at").alias("_block"))).applyInArrow(proofs, schema)
+    return _blocks(leaves, levels).cogroup(above.groupBy("_tree", F.col("_at").alias("_block"))).applyInArrow(proofs, schema)
 
 
-def check_rows(rows: DataFrame, group: str, id: str, leaf: str, claim: str) -> DataFrame:
+def check_rows(rows: DataFrame, group: str, id: str, leaf: str, claim: str, levels: int = LEVELS) -> DataFrame:
     """Build the manifest over the digests in ``leaf`` and fold those in ``claim`` against it.
 
     The leaves of a group stand in the order of their ids, then digests. Every
@@ -170,31 +170,19 @@ def check_rows(rows: DataFrame, group: str, id: str, leaf: str, claim: str) -> D
     """
     leaves = stored(rows.drop(*PROOF.names).withColumns({"_group": F.col(group), "_digest": F.col(leaf)}).drop(group), "leaves")
     placed = stored(_place_leaves(leaves, [id, "_digest"]), "placed-leaves")
-    levels = _climb(placed.select("_tree", "_at", "_nodes", "_digest"))
+    heights = _climb(placed.select("_tree", "_at", "_nodes", "_digest"), levels)
 
-    tops = levels[-1].where("_at = 0").withColumn("_all", F.lit(1))
+    tops = heights[-1]
     trees = stored(tops.select(F.lit(0).cast("long").alias("_tree"), F.col("_tree").alias("_at"),
-                               F.count("*").over(Window.partitionBy("_all")).alias("_nodes"), "_digest"), "subroots")
-    forest = _climb(trees)
+                               F.lit(tops.count()).cast("long").alias("_nodes"), "_digest"), "subroots")
+    forest = _climb(trees, levels)
     none = F.array().cast("array<string>")
     paths = forest[-1].select("_tree", "_at", none.alias("_before"), none.alias("_after"), F.lit("").alias("subroot"), F.col("_digest").alias("root"))
     for nodes in reversed(forest[:-1]):
-        paths = _descend(nodes, paths)
+        paths = _descend(nodes, paths, levels)
     paths = paths.select(F.col("_at").alias("_tree"), F.lit(0).cast("long").alias("_at"), "_before", "_after", "root").join(
         trees.select(F.col("_at").alias("_tree"), F.col("_digest").alias("subroot")), "_tree")
     paths = paths.select("_tree", "_at", "_before", "_after", "subroot", "root")
-    for nodes in reversed(levels[1:-1]):
-        paths = _descend(nodes, paths)
-    return _prove(placed, paths, claim)
-
-
-def check_documents(spark: SparkSession, folder: str) -> DataFrame:
-    """The manifest of all documents by language, checked against a copy in which some lengths are off by one."""
-    docs = read_table(spark, folder, "documents")
-
-    def digest(length: Column) -> Column:
-        return row_digest(F.col("doc_id"), F.col("source"), F.col("lang"), length, F.col("text"))
-
-    changed = F.crc32(F.col("doc_id").cast("string").cast("binary")) % 7 == 0
-    rows = docs.select("doc_id", "lang", digest(F.col("n_chars")).alias("leaf"), F.when(changed, digest(F.col("n_chars") + 1)).alias("_changed"))
-    return check_rows(rows.select("doc_id", "lang", "leaf", F.coalesce("_changed", "leaf").alias("_claim")), "lang", "doc_id", "leaf", "_claim")
+    for nodes in reversed(heights[1:-1]):
+        paths = _descend(nodes, paths, levels)
+    return _prove(placed, paths, claim, levels)
