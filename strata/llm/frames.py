@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark import TaskContext
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -15,6 +17,24 @@ from strata.config import work_dir
 
 
 CLEAN_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_noted: list[list[str]] = []
+
+
+@contextmanager
+def noting_tables() -> Iterator[list[str]]:
+    """Collect the paths of all working tables that ``stored`` writes meanwhile."""
+    _noted.append([])
+    try:
+        yield _noted[-1]
+    finally:
+        _noted.pop()
+
+
+def remove_tables(spark: SparkSession, paths: list[str]) -> None:
+    """Delete working tables that this run noted and nothing reads any more; the list is emptied."""
+    while paths:
+        path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(paths.pop())
+        path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
@@ -30,6 +50,8 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     """
     spark = df.sparkSession
     path = work_dir(spark, label)
+    for noted in _noted:
+        noted.append(path)
     before = spark.conf.get(CLEAN_SHUFFLES, None)
     spark.conf.set(CLEAN_SHUFFLES, "true")  # nothing reads the shuffle files of this write again
     try:
@@ -39,6 +61,16 @@ def stored(df: DataFrame, label: str) -> DataFrame:
     return spark.read.schema(df.schema).parquet(path)
 
 
+def slices(batch: pa.RecordBatch, text: str, rows: int = 2000, size: int = 16 << 20) -> Iterator[pa.RecordBatch]:
+    """Cut a batch into runs of rows whose texts have at most ``size`` bytes together; a longer text stands alone."""
+    ends, at = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(zero_copy_only=False)), 0
+    while at < len(batch):
+        before = ends[at - 1] if at else 0
+        end = min(at + rows, max(at + 1, int(np.searchsorted(ends, before + size, side="right"))))
+        yield batch.slice(at, end - at)
+        at = end
+
+
 def let(value: Column, then: Callable[[Column], Column]) -> Column:
     """``then(value)`` with ``value`` computed once, also where it is used for every element of an array."""
     return F.get(F.transform(F.array(value), then), F.lit(0))
@@ -76,7 +108,8 @@ def add_ranks(df: DataFrame, key: str, rank: str, label: str) -> DataFrame:
     schema = T.StructType([*df.schema.fields, T.StructField("_task", T.IntegerType()), T.StructField("_nth", T.LongType())])
     numbered = stored(df.mapInArrow(count_on, schema), label)
     before = Window.partitionBy(key).orderBy("_task").rowsBetween(Window.unboundedPreceding, -1)
-    starts = (numbered.groupBy(key, "_task").agg(F.count("*").alias("_rows"))
-              .select(key, "_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")))
+    # Spark knows the size of a stored table, so it can send a small one to the rows instead of shuffling them.
+    starts = stored(numbered.groupBy(key, "_task").agg(F.count("*").alias("_rows"))
+                    .select(key, "_task", F.coalesce(F.sum("_rows").over(before), F.lit(0)).alias("_start")), f"{label}-starts")
     return (numbered.join(starts, [key, "_task"])
             .select(*df.columns, (F.col("_start") + F.col("_nth")).alias(rank)))

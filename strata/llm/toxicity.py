@@ -21,7 +21,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.frames import read_table
+from strata.llm.frames import read_table, slices
 
 #: Words and word beginnings are counted in this many hashed buckets, which bounds the model at any corpus size.
 BUCKETS = 1 << 20
@@ -33,11 +33,10 @@ PRIOR_TEXTS = 12.0
 WORD_COST = 0.8
 #: The labelled documents that the model is learned from are at most this many, which bounds what is broadcast.
 LEARNED_TEXTS = 200_000
-#: The extreme-value law and the final curve are fitted on at most this many labelled texts.
+#: The extreme-value law and the final curve are fitted on about this many labelled texts at most.
 CALIBRATION_TEXTS = 20_000
 #: Scores are summed as whole numbers, which keeps long sums exact.
 STEPS = 10_000
-ROWS_AT_ONCE = 2_000
 COUNTS = ("clean", "toxic", "clean_apart", "toxic_apart")
 PASSAGES = "passages array<struct<first_word: int, last_word: int, evidence: double>>"
 
@@ -64,8 +63,7 @@ def _count_texts(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Per bucket, how many texts have it: clean and toxic ones, then the same among those set apart."""
     totals = np.zeros((4, BUCKETS), np.int64)
     for whole in batches:
-        for at in range(0, len(whole), ROWS_AT_ONCE):
-            batch = whole.slice(at, ROWS_AT_ONCE)
+        for batch in slices(whole, "_text"):
             words, which, sizes = _words(batch.column("_text"))
             label, apart = (batch.column(c).to_numpy(zero_copy_only=False).astype(np.int64) for c in ("_label", "_apart"))
             kind = label + 2 * apart
@@ -92,11 +90,13 @@ class ToxicityModel:
     offset: float = -3.0
 
     def word_scores(self, words: list[str]) -> np.ndarray:
-        share = np.full(len(words), self.base)
+        # Both shares are carried along, as one taken from 1 would lose the smallest ones.
+        toxic_share, clean_share = np.full(len(words), self.base, np.float64), np.full(len(words), 1 - self.base, np.float64)
         for bucket in _buckets(words).T:
             clean, toxic = self.clean[bucket], self.toxic[bucket]
-            share = (toxic + PRIOR_TEXTS * share) / (clean + toxic + PRIOR_TEXTS)
-        odds = np.log(share / (1 - share)) - np.log(self.base / (1 - self.base))
+            texts = clean + toxic + PRIOR_TEXTS
+            toxic_share, clean_share = (toxic + PRIOR_TEXTS * toxic_share) / texts, (clean + PRIOR_TEXTS * clean_share) / texts
+        odds = np.log(toxic_share) - np.log(clean_share) - np.log(self.base / (1 - self.base))
         return np.where(np.array(words, object) == "", 0, np.rint((odds - WORD_COST) * STEPS)).astype(np.int64)
 
     def segments(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
@@ -136,9 +136,11 @@ class ToxicityModel:
     def probability(self, evidence: np.ndarray) -> np.ndarray:
         return 1 / (1 + np.exp(-np.clip(self.weight * evidence + self.offset, -30, 30)))
 
-    def calibrate(self, texts: pa.Array, labels: np.ndarray) -> None:
-        """Fit the extreme-value law on the highest sums of clean texts and the final curve on all."""
-        sizes, text, _, _, sums = self.segments(texts)
+    def calibrate(self, sizes: np.ndarray, text: np.ndarray, sums: np.ndarray, labels: np.ndarray) -> None:
+        """Fit the extreme-value law on the highest sums of clean texts and the final curve on all.
+
+        Takes the words and label of each text, and the text and sum of each segment.
+        """
         highest = np.zeros(len(sizes))
         np.maximum.at(highest, text, sums)
         chance = (labels == 0) & (highest > 0)
@@ -161,10 +163,25 @@ class ToxicityModel:
             self.weight, self.offset = max(fit[0], 0.0), fit[1]
 
 
+def _segment_sums(rows: DataFrame, model: ToxicityModel) -> pa.Table:
+    """The words, label and segment sums of every text."""
+    shared = rows.sparkSession.sparkContext.broadcast(model)
+
+    def sums_of(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for batch in slices(whole, "_text"):
+                sizes, owner, _, _, sums = shared.value.segments(batch.column("_text"))
+                offsets = np.searchsorted(owner, np.arange(len(batch) + 1)).astype(np.int32)
+                yield pa.RecordBatch.from_arrays([pa.array(sizes), batch.column("_label").cast(pa.float64()), pa.ListArray.from_arrays(
+                    pa.array(offsets), pa.array(sums))], ["words", "label", "sums"])
+
+    return rows.mapInArrow(sums_of, "words long, label double, sums array<double>").toArrow()
+
+
 def learn(labelled: DataFrame, text: str, label: str, calibration: Column) -> ToxicityModel:
     """Fit the model on texts labelled 0 or 1.
 
-    The curves are fitted on up to ``CALIBRATION_TEXTS`` of the rows where
+    The curves are fitted on some ``CALIBRATION_TEXTS`` of the rows where
     ``calibration`` is true, while the word counts hold only the others; then
     the counts of all rows are used. Rows without a label are ignored.
     """
@@ -172,15 +189,18 @@ def learn(labelled: DataFrame, text: str, label: str, calibration: Column) -> To
         F.coalesce(F.col(text), F.lit("")).alias("_text"), F.col(label).cast("int").alias("_label"), F.coalesce(calibration, F.lit(False)).alias("_apart"))
     counts = (rows.mapInArrow(_count_texts, T.StructType([T.StructField(c, T.LongType()) for c in ("bucket", *COUNTS)]))
               .groupBy("bucket").agg(*(F.sum(c).alias(c) for c in COUNTS)).toArrow())
-    totals = np.zeros((4, BUCKETS), np.float32)
+    totals = np.zeros((4, BUCKETS))
     totals[:, counts["bucket"].to_numpy()] = [counts[c].to_numpy() for c in COUNTS]
 
     texts = totals[:, 0].copy()
     totals[:, 0] = 0
-    model = ToxicityModel(totals[0], totals[1], (texts[1] + 1) / (texts[0] + texts[1] + 10))
-    held = rows.where("_apart").limit(CALIBRATION_TEXTS).select("_text", "_label").toArrow()
+    model = ToxicityModel(totals[0], totals[1], float((texts[1] + 1) / (texts[0] + texts[1] + 10)))
+    # A text's hash decides whether it is taken, whatever the order of the files. Only sums leave the executors.
+    share = min(1.0, CALIBRATION_TEXTS / max(texts[2] + texts[3], 1))
+    held = _segment_sums(rows.where(F.col("_apart") & (F.pmod(F.xxhash64("_text"), F.lit(1 << 20)) < share * (1 << 20))), model)
     if len(held):
-        model.calibrate(held["_text"].combine_chunks(), held["_label"].to_numpy().astype(float))
+        sums = held["sums"].combine_chunks()
+        model.calibrate(held["words"].to_numpy(), pc.list_parent_indices(sums).to_numpy(), sums.flatten().to_numpy(), held["label"].to_numpy())
     model.clean, model.toxic = totals[0] + totals[2], totals[1] + totals[3]
     return model
 
@@ -200,8 +220,7 @@ def score_texts(docs: DataFrame, text: str, model: ToxicityModel) -> DataFrame:
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         fitted = shared.value
         for whole in batches:
-            for at in range(0, len(whole), ROWS_AT_ONCE):
-                batch = whole.slice(at, ROWS_AT_ONCE)
+            for batch in slices(whole, "_text"):
                 sizes, owner, first, last, sums = fitted.segments(batch.column("_text"))
                 evidence = fitted.evidence(sums, sizes[owner])
                 real = evidence > 0

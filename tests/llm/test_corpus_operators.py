@@ -308,3 +308,49 @@ def test_pieces_have_the_largest_score(tmp_path):
     ids, starts = codec.encode(lines)
     assert [ids[a:b].tolist() for a, b in zip(starts, starts[1:])] == library.encode(lines)
     assert [codec.decode(i) for i in library.encode(lines)] == lines
+
+
+def test_words_of_very_many_toxic_texts_get_finite_scores():
+    words = ["vileword", "calmword", "other"]
+    clean, toxic = np.zeros(toxicity.BUCKETS), np.zeros(toxicity.BUCKETS)
+    toxic[toxicity._buckets(words)[0]], clean[toxicity._buckets(words)[1]] = 200_000, 200_000
+    vile, calm, other = toxicity.ToxicityModel(clean, toxic, 0.1).word_scores(words) / toxicity.STEPS
+    assert 10 < vile < 60 and -60 < calm < -10 and abs(other) < 1
+
+
+def test_segments_equal_a_plain_search(monkeypatch):
+    """Each maximal segment: from where the sum leaves zero to its peak, then again after the peak."""
+    rng = random.Random(12)
+    scores = {f"w{chr(97 + i)}": rng.randint(-6, 6) for i in range(20)}
+    monkeypatch.setattr(toxicity.ToxicityModel, "word_scores", lambda self, words: np.array(
+        [scores.get(w, 0) * toxicity.STEPS for w in words], np.int64))
+    lines = [rng.choices(list(scores), k=rng.randint(1, 60)) for _ in range(200)]
+    want = []
+    for nth, words in enumerate(lines):
+        at = 0
+        while at < len(words):
+            total, peak, first = 0, 0, None
+            for i in range(at, len(words)):
+                total += scores[words[i]]
+                if total <= 0:
+                    if first is not None:
+                        break
+                    total = 0
+                elif first is None or total > peak:
+                    first, peak, last = i if first is None else first, total, i
+            if first is None:
+                break
+            want.append((nth, first, last, peak))
+            at = last + 1
+    _, text, first, last, sums = toxicity.ToxicityModel(np.zeros(1), np.zeros(1), 0.5).segments(pa.array([" ".join(w) for w in lines]))
+    assert list(zip(text, first, last, sums)) == want
+
+
+def test_the_pipeline_leaves_only_the_tables_of_its_last_stage(spark, docs, tmp_path, odd_dir):
+    tables = os.path.join(spark.conf.get("spark.checkpoint.dir"), "strata-work")
+    before = set(os.listdir(tables))
+    sequences = corpus_pipeline.run(spark, odd_dir)
+    assert sequences.agg(F.sum("n_tokens")).first()[0] > 1000
+    assert {name.rsplit("-", 1)[0] for name in set(os.listdir(tables)) - before} == {"repeated-passages", "pieces", "pieces-starts"}
+    spark.read.parquet(f"{odd_dir}/documents.parquet").where("false").write.parquet(f"{tmp_path}/documents.parquet")
+    assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
