@@ -297,3 +297,41 @@ def raw_schema_check(spark: SparkSession, data_dir: str) -> DataFrame:
     tables = TripTables(spark, data_dir)
     return schema_report(spark, {"trip_records": tables.path("trip_records"),
                                  "trip_redelivery": tables.path("trip_redelivery")})
+
+
+def most_at_once(stays: DataFrame, place: str, start: str, end: str) -> DataFrame:
+    """How many stays each place had, the most at one moment and when that was first reached.
+
+    A stay lasts from its start up to, but not including, its end. Changes are
+    summed day by day, each day on its own; the level that a day starts with
+    follows from the days' totals. So a busy place is spread over its days.
+    """
+    changes = (stays.select(place, F.explode(F.array(F.struct(F.col(start).alias("at"), F.lit(1).alias("change")),
+                                                     F.struct(F.col(end).alias("at"), F.lit(-1).alias("change")))).alias("_e"))
+               .groupBy(place, "_e.at").agg(F.sum("_e.change").alias("_change"), F.count_if(F.col("_e.change") > 0).alias("_started")))
+    in_day = Window.partitionBy(place, "_day").orderBy("at")
+    # The least of these is the highest level, and of equals the earliest.
+    days = (changes.withColumn("_day", date_of("at")).withColumn("_level", F.sum("_change").over(in_day))
+            .groupBy(place, "_day").agg(F.sum("_started").alias("_started"), F.sum("_change").alias("_change"),
+                                        F.min(F.struct((-F.col("_level")).alias("below"), "at")).alias("_peak")))
+    before = F.coalesce(F.sum("_change").over(Window.partitionBy(place).orderBy("_day").rowsBetween(Window.unboundedPreceding, -1)), F.lit(0))
+    return (days.withColumn("_before", before)
+            .groupBy(place).agg(F.sum("_started").alias("trip_count"),
+                                F.min(F.struct((F.col("_peak.below") - F.col("_before")).alias("below"), F.col("_peak.at").alias("at"))).alias("_peak"))
+            .select(place, "trip_count", (-F.col("_peak.below")).alias("most_under_way"), F.col("_peak.at").alias("first_reached")))
+
+
+def trips_under_way(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The most trips under way at once per pickup zone, to see how many taxis each zone keeps busy."""
+    return most_at_once(silver_of_raw(TripTables(spark, data_dir).trip_records()), "PULocationID", "tpep_pickup_datetime", "tpep_dropoff_datetime")
+
+
+TRIPS_UNDER_WAY_SQL = f"""
+WITH trips AS ({silver_of_raw_sql("trip_records")}),
+moments AS (SELECT PULocationID, moment, sum(change) AS change FROM (
+              SELECT PULocationID, tpep_pickup_datetime AS moment, 1 AS change FROM trips
+              UNION ALL SELECT PULocationID, tpep_dropoff_datetime, -1 FROM trips) GROUP BY ALL),
+levels AS (SELECT PULocationID, moment, sum(change) OVER (PARTITION BY PULocationID ORDER BY moment) AS level FROM moments),
+peaks AS (SELECT * FROM levels QUALIFY row_number() OVER (PARTITION BY PULocationID ORDER BY level DESC, moment) = 1)
+SELECT PULocationID, (SELECT count(*) FROM trips t WHERE t.PULocationID = p.PULocationID), CAST(level AS BIGINT), moment FROM peaks p
+"""

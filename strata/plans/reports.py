@@ -14,10 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from strata.config import checkpoint_root
 from strata.functions.dates import date_of, hour_of, minutes_between
 from strata.operators import marts as M
 from strata.operators.cleaning import clean, rejects_by_rule
-from strata.plans.sql_fragments import SILVER_OF_BRONZE_SQL
+from strata.operators.dedup import bronze_batch
+from strata.operators.difference import differing_keys
+from strata.operators.flows import flow_rank
+from strata.plans.sql_fragments import SILVER_OF_BRONZE_SQL, TRIP_KEY_SQL, bronze_of_sql
+from strata.schema import BRONZE_SCHEMA, TRIP_KEY
 from strata.sources.tables import TripTables
 
 REPORTING_START = "2024-01-01"
@@ -289,3 +294,57 @@ SELECT date, stored_revenue, fresh_revenue, fresh_revenue - stored_revenue AS de
             ELSE 'changed' END AS status
 FROM j
 """
+
+
+def revenue_cube(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Revenue by day, vendor and payment type with every subtotal, for a dashboard's filters.
+
+    The subtotals are taken from one row per combination, not from the trips.
+    The three flags tell a subtotal from the group of a NULL vendor.
+    """
+    by = {"date": "all_dates", "VendorID": "all_vendors", "payment_type": "all_payment_types"}
+    combinations = (silver_of_bronze(spark, data_dir).groupBy(date_of("tpep_pickup_datetime").alias("date"), "VendorID", "payment_type")
+                    .agg(F.count("*").alias("_trips"), F.sum("total_amount").alias("_revenue")))
+    return (combinations.cube(*by)
+            .agg(*((F.grouping(column) == 1).alias(flag) for column, flag in by.items()),
+                 F.sum("_trips").alias("trip_count"), F.sum("_revenue").alias("total_revenue")))
+
+
+REVENUE_CUBE_SQL = f"""
+SELECT CAST(tpep_pickup_datetime AS DATE) AS date, VendorID, payment_type, grouping(date) = 1, grouping(VendorID) = 1,
+       grouping(payment_type) = 1, count(*) AS trip_count, sum(total_amount) AS total_revenue
+FROM ({SILVER_OF_BRONZE_SQL}) GROUP BY CUBE (date, VendorID, payment_type)
+"""
+
+
+def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Importance of zones in the flow of valid trips: a zone fed by important zones scores above one fed by minor ones."""
+    checkpoint_root(spark)
+    return flow_rank(silver_of_bronze(spark, data_dir), "PULocationID", "DOLocationID")
+
+
+def layer_difference(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Which trips differ between stored bronze and its rebuild from the raw delivery, before one replaces the other."""
+    tables = TripTables(spark, data_dir)
+    return differing_keys(tables.bronze_trips(), bronze_batch(tables.trip_records()), TRIP_KEY)
+
+
+_COMPARED = [c for c in BRONZE_SCHEMA.fieldNames() if c not in TRIP_KEY]
+_DIFFERS = ", ".join(
+    f"CASE WHEN list_sort(list(DISTINCT coalesce(CAST({c} AS VARCHAR), '-')) FILTER (side = 1)) IS DISTINCT FROM "
+    f"list_sort(list(DISTINCT coalesce(CAST({c} AS VARCHAR), '-')) FILTER (side = 2)) THEN '{c}' END" for c in _COMPARED)
+_ROW = ", ".join(_COMPARED)
+# Adding zero turns -0 into 0.
+_SAME_ZEROS = ", ".join(f"{c} + 0.0::DOUBLE AS {c}" if BRONZE_SCHEMA[c].dataType.typeName() == "double" else c for c in _COMPARED)
+
+LAYER_DIFFERENCE_SQL = f"""
+WITH both_copies AS (
+  SELECT 1 AS side, {TRIP_KEY_SQL}, {_SAME_ZEROS} FROM bronze_trips
+  UNION ALL SELECT 2, {TRIP_KEY_SQL}, {_SAME_ZEROS} FROM ({bronze_of_sql("trip_records")})),
+keys AS (SELECT {TRIP_KEY_SQL}, count(*) FILTER (side = 1) AS stored_rows, count(*) FILTER (side = 2) AS rebuilt_rows,
+                list_sort(list(CAST(({_ROW}) AS VARCHAR)) FILTER (side = 1)) AS stored, list_sort(list(CAST(({_ROW}) AS VARCHAR)) FILTER (side = 2)) AS rebuilt,
+                list_filter([{_DIFFERS}], lambda x: x IS NOT NULL) AS changed
+         FROM both_copies GROUP BY {TRIP_KEY_SQL})
+SELECT {TRIP_KEY_SQL}, stored_rows, rebuilt_rows, CASE WHEN stored_rows > 0 AND rebuilt_rows > 0 THEN changed END
+FROM keys WHERE stored IS DISTINCT FROM rebuilt
+"""

@@ -149,7 +149,7 @@ class PartitionedLayer:
         path = f"{self.path}/_strays"
         if not committed(self.spark, path):
             self._find_strays()
-        return [tuple(row) for row in self.spark.read.schema(self._partition_schema()).parquet(path).collect()]
+        return self._kept_partitions(path)
 
     def _partition_schema(self) -> T.StructType:
         return T.StructType([self.schema[c] for c in self.partition_by])
@@ -158,8 +158,13 @@ class PartitionedLayer:
         self._keep_strays(self.touched_partitions(self.read().where(self._astray())))
 
     def _keep_strays(self, partitions: list[tuple]) -> None:
-        (self.spark.createDataFrame(partitions, self._partition_schema()).coalesce(1)
-         .write.mode("overwrite").parquet(f"{self.path}/_strays"))
+        self._keep_partitions(partitions, f"{self.path}/_strays")
+
+    def _keep_partitions(self, partitions: list[tuple], path: str) -> None:
+        self.spark.createDataFrame(partitions, self._partition_schema()).coalesce(1).write.mode("overwrite").parquet(path)
+
+    def _kept_partitions(self, path: str) -> list[tuple]:
+        return [tuple(row) for row in self.spark.read.schema(self._partition_schema()).parquet(path).collect()]
 
     def _recheck_strays(self) -> None:
         if committed(self.spark, f"{self.path}/_strays"):
@@ -215,19 +220,37 @@ class PartitionedLayer:
         self._staged(stage_path).overwrite(merged)
         self._swap_in(stage_path)
 
+    def replace(self, rows: DataFrame, partitions: list[tuple], stage_path: str) -> None:
+        """Put ``rows`` in place of all that the given partitions hold; those that get no row become empty.
+
+        The rows are stored at ``stage_path`` first. If the step stops after
+        that, ``finish`` completes it.
+        """
+        self._keep_partitions(partitions, f"{stage_path}-replaces")
+        self._staged(stage_path).overwrite(rows)
+        self._swap_in(stage_path)
+
+    def finish(self, stage_path: str) -> bool:
+        """Complete a replacement that was fully staged; false if there is none."""
+        staged = committed(self.spark, stage_path)
+        if staged:
+            self._swap_in(stage_path)
+        return staged
+
     def _staged(self, stage_path: str) -> PartitionedLayer:
         return PartitionedLayer(self.spark, stage_path, self.schema, self.keys, self.partition_by)
 
     def _swap_in(self, stage_path: str) -> None:
-        """Replace the merged partitions by the staged ones; a stray partition that the merge emptied becomes empty."""
+        """Replace the merged partitions by the staged ones; those replaced by nothing, and strays that the merge emptied, become empty."""
         staged = self._staged(stage_path).read()
         self._write(staged, "dynamic")
         strays = set(self.strays())
         found = set(self.touched_partitions(staged.where(self._astray())))
         if found - strays:
             self._keep_strays(list(strays | found))
-        filled = set(self.touched_partitions(staged)) if strays else set()
-        for values in strays - filled:
+        replaced = set(self._kept_partitions(f"{stage_path}-replaces")) if committed(self.spark, f"{stage_path}-replaces") else set()
+        filled = set(self.touched_partitions(staged)) if strays or replaced else set()
+        for values in (strays | replaced) - filled:
             folder = "/".join(f"{c}={'__HIVE_DEFAULT_PARTITION__' if v is None else v}" for c, v in zip(self.partition_by, values))
             staged.limit(0).drop(*self.partition_by).write.mode("overwrite").parquet(f"{self.path}/{folder}")
 

@@ -2,7 +2,7 @@
 
 import pytest
 
-from strata.plans import feed_jobs, layer_jobs, quality_jobs, raw_reports, reports, runs
+from strata.plans import feed_jobs, feed_reports, layer_jobs, quality_jobs, raw_reports, reports, runs
 from tests.conftest import duck, rows_equal
 
 CASES = [
@@ -52,6 +52,12 @@ CASES = [
     (runs.full_rebuild, runs.FULL_REBUILD_SQL),
     (feed_jobs.trip_version_history, feed_jobs.TRIP_VERSION_HISTORY_SQL),
     (feed_jobs.revenue_restatement, feed_jobs.REVENUE_RESTATEMENT_SQL),
+    (feed_jobs.delivery_withdrawal, feed_jobs.DELIVERY_WITHDRAWAL_SQL),
+    (feed_reports.revenue_as_known_on, feed_reports.REVENUE_AS_KNOWN_ON_SQL),
+    (feed_reports.feed_outages, feed_reports.FEED_OUTAGES_SQL),
+    (raw_reports.trips_under_way, raw_reports.TRIPS_UNDER_WAY_SQL),
+    (reports.revenue_cube, reports.REVENUE_CUBE_SQL),
+    (reports.layer_difference, reports.LAYER_DIFFERENCE_SQL),
 ]
 
 
@@ -71,6 +77,12 @@ def test_job_matches_reference_sql(spark, small_dir, job, sql):
     (runs.layered_batch_run, runs.LAYERED_BATCH_RUN_SQL),
     (feed_jobs.trip_version_history, feed_jobs.TRIP_VERSION_HISTORY_SQL),
     (feed_jobs.revenue_restatement, feed_jobs.REVENUE_RESTATEMENT_SQL),
+    (feed_jobs.delivery_withdrawal, feed_jobs.DELIVERY_WITHDRAWAL_SQL),
+    (feed_reports.revenue_as_known_on, feed_reports.REVENUE_AS_KNOWN_ON_SQL),
+    (feed_reports.feed_outages, feed_reports.FEED_OUTAGES_SQL),
+    (raw_reports.trips_under_way, raw_reports.TRIPS_UNDER_WAY_SQL),
+    (reports.revenue_cube, reports.REVENUE_CUBE_SQL),
+    (reports.layer_difference, reports.LAYER_DIFFERENCE_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_odd_tables(spark, odd_dir, job, sql):
     """The copy of the tables with extra NULLs, repeats and repeated keys."""
