@@ -20,12 +20,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.frames import add_ranks, read_table
+from strata.llm.frames import add_ranks, read_table, slices
 
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 #: Words whose ids a task remembers before it starts over.
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 200_000
 
 
 class WordEncoder:
@@ -90,8 +90,7 @@ def token_pieces(docs: DataFrame, text: str, tokenizer_file: str, capacity: int
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = WordEncoder(tokenizer_file)
         for whole in batches:
-            for at in range(0, len(whole), 2000):
-                batch = whole.slice(at, 2000)
+            for batch in slices(whole, "_text", 1000, 4 << 20):
                 ids, starts = encoder.encode(batch.column("_text"))
                 tokens = np.diff(starts) + 1
                 ids = np.insert(ids, starts[1:], END_OF_DOCUMENT).astype("<u4")
