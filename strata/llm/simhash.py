@@ -68,7 +68,7 @@ def add_fingerprints(docs: DataFrame, text: str, shingle: int = SHINGLE_WORDS) -
     def add(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         row = TaskContext.get().partitionId() << 40
         for batch in batches:
-            bits = np.array([fingerprint(t, shingle) for t in map(pa.Scalar.as_py, batch.column("_text"))], np.uint64)
+            bits = np.array([fingerprint(value.as_py(), shingle) for value in batch.column("_text")], np.uint64)
             yield pa.RecordBatch.from_arrays(
                 [*batch.select(names).columns, pa.array(bits.view(np.int64)), pa.array(np.arange(row, row + len(batch)))],
                 [*names, "fingerprint", "row_id"])
