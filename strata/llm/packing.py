@@ -25,7 +25,7 @@ from strata.llm.frames import add_ranks, read_table, slices
 SEQUENCE_TOKENS = 2048
 END_OF_DOCUMENT = 1
 #: Words whose ids a task remembers before it starts over.
-REMEMBERED_WORDS = 200_000
+REMEMBERED_WORDS = 500_000
 
 
 class WordEncoder:
