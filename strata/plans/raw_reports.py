@@ -16,8 +16,8 @@ from strata.operators.merge import ORIGIN, upsert_tagged
 from strata.operators.profiling import column_profile as profile_columns
 from strata.operators.profiling import duplicate_key_report as key_report
 from strata.operators.profiling import duplicate_key_stats
-from strata.plans.sql_fragments import bronze_of_sql, dedup_sql, silver_of_raw_sql
-from strata.schema import PICKUP, TRIP_KEY
+from strata.plans.sql_fragments import TRIP_KEY_SQL, bronze_of_sql, dedup_sql, silver_of_raw_sql
+from strata.schema import BRONZE_SCHEMA, PICKUP, TRIP_KEY
 from strata.sources.raw import schema_report
 from strata.sources.tables import TripTables
 
@@ -268,6 +268,20 @@ def batch_partition_footprint(spark: SparkSession, data_dir: str) -> DataFrame:
                          (F.col("batch_rows") - F.col("matched_rows")).alias("new_rows"), "stored_rows")
 
 
+BATCH_PARTITION_FOOTPRINT_SQL = f"""
+WITH batch AS (SELECT DISTINCT {TRIP_KEY_SQL} FROM trip_redelivery),
+counted AS (
+  SELECT CAST(year(b.tpep_pickup_datetime) AS INTEGER) AS year, CAST(month(b.tpep_pickup_datetime) AS INTEGER) AS month,
+         1 AS batch_rows, CAST(EXISTS (
+           SELECT 1 FROM bronze_trips t WHERE t.VendorID = b.VendorID AND t.tpep_pickup_datetime = b.tpep_pickup_datetime
+             AND t.tpep_dropoff_datetime = b.tpep_dropoff_datetime) AS INTEGER) AS matched_rows, 0 AS stored_rows
+  FROM batch b
+  UNION ALL SELECT year, month, 0, 0, 1 FROM bronze_trips)
+SELECT year, month, sum(batch_rows), sum(matched_rows), sum(batch_rows) - sum(matched_rows), sum(stored_rows)
+FROM counted GROUP BY year, month
+"""
+
+
 def merge_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     """Per partition of the merged bronze table: inserted, updated, unchanged, untouched rows."""
     tables = TripTables(spark, data_dir)
@@ -276,6 +290,23 @@ def merge_change_summary(spark: SparkSession, data_dir: str) -> DataFrame:
         *[F.count_if(F.col(ORIGIN) == o).alias(o) for o in ("inserted", "updated", "unchanged", "untouched")])
 
 
+_SAME_ROW = " AND ".join(f"b.{c} IS NOT DISTINCT FROM t.{c}" for c in BRONZE_SCHEMA.fieldNames())
+_SAME_KEY = " AND ".join(f"b.{k} = t.{k}" for k in TRIP_KEY)
+
+MERGE_CHANGE_SUMMARY_SQL = f"""
+WITH batch AS ({bronze_of_sql("trip_records")}),
+merged AS (
+  SELECT b.year, b.month, CASE WHEN t.tpep_pickup_datetime IS NULL THEN 'inserted'
+                               WHEN {_SAME_ROW} THEN 'unchanged' ELSE 'updated' END AS origin
+  FROM batch b LEFT JOIN bronze_trips t ON {_SAME_KEY}
+  UNION ALL
+  SELECT year, month, 'untouched' FROM bronze_trips t WHERE NOT EXISTS (SELECT 1 FROM batch b WHERE {_SAME_KEY}))
+SELECT year, month, count_if(origin = 'inserted'), count_if(origin = 'updated'), count_if(origin = 'unchanged'),
+       count_if(origin = 'untouched')
+FROM merged GROUP BY year, month
+"""
+
+
 def raw_read_declared_schema(spark: SparkSession, data_dir: str) -> DataFrame:
     """Both raw deliveries as one table under the declared schema."""
     return TripTables(spark, data_dir).all_deliveries()

@@ -237,6 +237,19 @@ def mart_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
                       F.coalesce(consistent, F.lit(False)).alias("consistent"))
 
 
+MART_RECONCILIATION_SQL = f"""
+WITH totals AS (
+  SELECT (SELECT count(*) FROM ({SILVER_OF_BRONZE_SQL})) AS silver_rows,
+         (SELECT CAST(sum(trip_count) AS BIGINT) FROM ({HOURLY_TRIPS_SQL})) AS hourly_total,
+         (SELECT sum(total_revenue) FROM ({REVENUE_BY_DAY_SQL})) AS day_total,
+         (SELECT sum(total) FROM ({REVENUE_BY_VENDOR_SQL})) AS vendor_total,
+         (SELECT sum(total_amount) FROM ({SILVER_OF_BRONZE_SQL})) AS total_amount_sum)
+SELECT *, hourly_total = silver_rows AND greatest(day_total, vendor_total, total_amount_sum)
+          - least(day_total, vendor_total, total_amount_sum) <= 0.01 AS consistent
+FROM totals
+"""
+
+
 # -- cleaning diagnostics ----------------------------------------------------
 
 def silver_rejects_by_rule(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -58,6 +58,9 @@ CASES = [
     (raw_reports.trips_under_way, raw_reports.TRIPS_UNDER_WAY_SQL),
     (reports.revenue_cube, reports.REVENUE_CUBE_SQL),
     (reports.layer_difference, reports.LAYER_DIFFERENCE_SQL),
+    (reports.mart_reconciliation, reports.MART_RECONCILIATION_SQL),
+    (raw_reports.batch_partition_footprint, raw_reports.BATCH_PARTITION_FOOTPRINT_SQL),
+    (raw_reports.merge_change_summary, raw_reports.MERGE_CHANGE_SUMMARY_SQL),
 ]
 
 
@@ -83,6 +86,9 @@ def test_job_matches_reference_sql(spark, small_dir, job, sql):
     (raw_reports.trips_under_way, raw_reports.TRIPS_UNDER_WAY_SQL),
     (reports.revenue_cube, reports.REVENUE_CUBE_SQL),
     (reports.layer_difference, reports.LAYER_DIFFERENCE_SQL),
+    (reports.mart_reconciliation, reports.MART_RECONCILIATION_SQL),
+    (raw_reports.batch_partition_footprint, raw_reports.BATCH_PARTITION_FOOTPRINT_SQL),
+    (raw_reports.merge_change_summary, raw_reports.MERGE_CHANGE_SUMMARY_SQL),
 ], ids=lambda x: getattr(x, "__name__", "sql"))
 def test_odd_tables(spark, odd_dir, job, sql):
     """The copy of the tables with extra NULLs, repeats and repeated keys."""

@@ -1,15 +1,15 @@
 """Streaming jobs equal their batch counterparts; approximations meet their bounds."""
 
 import math
-
-from pyspark.sql import functions as F
+import os
 
 from strata.config import work_dir
 from strata.plans import approx_jobs, raw_reports, reports
+from strata.plans.sql_fragments import SILVER_OF_BRONZE_SQL
 from strata.sources.raw import stream_delivery
 from strata.streaming import jobs as streaming
 from strata.streaming.quality import RunningMetrics, start_quality_metrics
-from tests.conftest import duck, rows_equal
+from tests.conftest import data_root, duck, rows_equal
 
 
 def test_stream_hourly_equals_batch(spark, small_dir):
@@ -55,7 +55,6 @@ def test_stream_quality_metrics_do_not_depend_on_the_micro_batches(spark, odd_di
 def test_quantiles_are_exact_for_small_groups(spark, small_dir):
     got = {r.VendorID: r for r in approx_jobs.approx_fare_quantiles_by_vendor(spark, small_dir).collect()}
     con = duck(small_dir)
-    from strata.plans.sql_fragments import SILVER_OF_BRONZE_SQL
     fares = {}
     for vendor, fare in con.execute(f"SELECT VendorID, fare_amount FROM ({SILVER_OF_BRONZE_SQL})").fetchall():
         fares.setdefault(vendor, []).append(fare)
@@ -91,9 +90,11 @@ def test_heavy_hitters_cover_every_zone_over_one_percent(spark, small_dir):
             assert zone not in got
 
 
-def test_sample_estimates_busy_days(spark):
-    import os
-    d = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.01")
-    est = {r.date: r for r in approx_jobs.sampled_revenue_by_day(spark, d, seed=11).collect()}
-    assert est and all(r.sampled_rows > 0 for r in est.values())
-    assert F is not None
+def test_sample_estimates_daily_revenue(spark):
+    """A few trips of extreme amounts decide how far a 10 % sample may be off, so each day has its own standard error."""
+    folder = os.path.join(data_root(), "sf0.1")
+    got = {r.date: r.est_revenue for r in approx_jobs.sampled_revenue_by_day(spark, folder, seed=11).collect()}
+    exact = duck(folder).execute(f"SELECT CAST(tpep_pickup_datetime AS DATE), sum(total_amount), sqrt(9 * sum(total_amount ** 2)) "
+                                 f"FROM ({SILVER_OF_BRONZE_SQL}) GROUP BY 1").fetchall()
+    near = [abs(got[day] - revenue) <= 4 * error for day, revenue, error in exact]
+    assert len(near) > 30 and sum(near) >= 0.99 * len(near)
