@@ -1,12 +1,13 @@
-"""Nearest vectors through balanced posting lists.
+"""Nearest vectors through balanced lists.
 
 A bounded sample is halved again and again into equally full clusters, whose
-centroids stay in memory. Every vector is posted to its nearest cluster and,
-near a boundary, to further ones. A query reads all lists whose centroid is
-not much farther than the nearest. How much is measured: some queries are
-compared with every vector, and the lists must hold nearly all they find.
-Lists are split into parts of bounded size, and so are the queries that read
-them, so that no task holds more than one part of each.
+centroids stay in memory. Every vector stands in the list of its nearest
+cluster. A query reads all lists whose centroid is not much farther than the
+nearest. How much is measured: some queries are compared with every vector,
+and the lists must hold nearly all they find. Neighbouring lists lie together
+in blocks of bounded size, long ones in several. A query is sent once to each
+block it reads, so that no task holds more than one block and one share of
+the queries.
 """
 
 from __future__ import annotations
@@ -25,13 +26,14 @@ from strata.llm.frames import read_table, stored
 FIT_ROWS = 40_000
 LIST_ROWS = 400
 MAX_LISTS = 4096
-#: A part of a list has about this many vectors at most, and a part of the queries too.
-PART_ROWS = 20_000
-#: A vector is posted to clusters up to this many times as far as the nearest one.
-POST_RATIO = 1.05
+#: A block of vectors takes about this many bytes at most, and a share of the queries too.
+BLOCK_BYTES = 48 << 20
+#: Smaller tables are still cut into about this many blocks, so that all cores have work.
+BLOCKS = 64
 #: The lists read must hold this share of the true neighbours of so many trial queries.
 RECALL, TRIALS = 0.999, 200
 VECTORS_AT_ONCE = 500
+QUERIES_AT_ONCE = 32
 ROWS_AT_ONCE = 20_000
 
 
@@ -55,21 +57,30 @@ def _distances(vectors: np.ndarray, points: np.ndarray) -> np.ndarray:
     return np.sqrt(np.maximum(squares, 0))
 
 
-def _within(far: np.ndarray, ratio: float) -> np.ndarray:
-    """Which lists each vector goes to: all whose centroid is up to ``ratio`` times as far as the nearest."""
-    return far <= ratio * far.min(axis=1, keepdims=True) + 1e-12
-
-
 def _needed_ratios(query: np.ndarray, near: np.ndarray, centroids: np.ndarray) -> np.ndarray:
-    """The smallest ratio at which the query reads a list that holds each of its ``near`` vectors."""
+    """The smallest ratio at which the query reads the list of each of its ``near`` vectors."""
     far = _distances(query[None], centroids)[0]
-    posted = _within(_distances(near, centroids), POST_RATIO)
-    return np.where(posted, far, np.inf).min(axis=1) / max(far.min(), 1e-9)
+    return far[_distances(near, centroids).argmin(axis=1)] / max(far.min(), 1e-9)
+
+
+def _blocks(lengths: np.ndarray, rows: int) -> tuple[np.ndarray, np.ndarray]:
+    """Blocks of about ``rows`` vectors: the first list of each, and the list after its last."""
+    starts, ends, held = [], [], rows + 1
+    for at, length in enumerate(lengths):
+        parts = max(1, -(-int(length) // rows))
+        if parts > 1 or held + length > rows:
+            starts += [at] * parts
+            ends += [at + 1] * parts
+            held = length if parts == 1 else rows + 1
+        else:
+            ends[-1] = at + 1
+            held += length
+    return np.array(starts), np.array(ends)
 
 
 def _matrix(column: pa.Array | pa.ChunkedArray, dimensions: int) -> np.ndarray:
     chunk = column.combine_chunks() if isinstance(column, pa.ChunkedArray) else column
-    return chunk.flatten().to_numpy(zero_copy_only=False).astype(np.float64).reshape(-1, dimensions)
+    return chunk.flatten().to_numpy(zero_copy_only=False).astype(np.float64, copy=False).reshape(-1, dimensions)
 
 
 def _usable(vector: Column) -> Column:
@@ -78,18 +89,33 @@ def _usable(vector: Column) -> Column:
     return F.coalesce(finite & F.exists(vector, lambda x: x != 0), F.lit(False))
 
 
-def _post(rows: DataFrame, centroids, ratio: float, dimensions: int, keep: list[str]) -> DataFrame:
-    """A row with the columns ``keep`` for each list that a ``_vector`` goes to."""
+def _listed(rows: DataFrame, centroids, dimensions: int) -> DataFrame:
+    """Every row with the list of its ``_vector``, that of the nearest centroid."""
+    def place(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for whole in batches:
+            for at in range(0, len(whole), VECTORS_AT_ONCE):
+                batch = whole.slice(at, VECTORS_AT_ONCE)
+                lists = _distances(_matrix(batch.column("_vector"), dimensions), centroids.value).argmin(axis=1)
+                yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(lists.astype(np.int32))], [*batch.schema.names, "_list"])
+
+    return rows.mapInArrow(place, T.StructType([*rows.schema, T.StructField("_list", T.IntegerType())]))
+
+
+def _readers(points: DataFrame, centroids, ratio: float, starts: np.ndarray, ends: np.ndarray, dimensions: int) -> DataFrame:
+    """A row for each block that a query reads: one with a list up to ``ratio`` times as far as the nearest."""
     def post(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for whole in batches:
             for at in range(0, len(whole), VECTORS_AT_ONCE):
                 batch = whole.slice(at, VECTORS_AT_ONCE)
-                row, lists = np.nonzero(_within(_distances(_matrix(batch.column("_vector"), dimensions), centroids.value), ratio))
+                far = _distances(_matrix(batch.column("_vector"), dimensions), centroids.value)
+                read = np.pad((far <= ratio * far.min(axis=1, keepdims=True) + 1e-12).cumsum(axis=1), ((0, 0), (1, 0)))
+                row, block = np.nonzero(read[:, ends] > read[:, starts])
                 for i in range(0, len(row), ROWS_AT_ONCE):
-                    taken = batch.select(keep).take(pa.array(row[i:i + ROWS_AT_ONCE]))
-                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(lists[i:i + ROWS_AT_ONCE].astype(np.int32))], [*keep, "_list"])
+                    taken = batch.take(pa.array(row[i:i + ROWS_AT_ONCE]))
+                    yield pa.RecordBatch.from_arrays([*taken.columns, pa.array(block[i:i + ROWS_AT_ONCE].astype(np.int32))],
+                                                     [*batch.schema.names, "_block"])
 
-    return rows.mapInArrow(post, T.StructType([*(rows.schema[c] for c in keep), T.StructField("_list", T.IntegerType())]))
+    return points.mapInArrow(post, T.StructType([*points.schema, T.StructField("_block", T.IntegerType())]))
 
 
 def _reading_ratio(vectors: DataFrame, asked: DataFrame, centroids, k: int, dimensions: int) -> float:
@@ -149,42 +175,52 @@ def nearest(vectors: DataFrame, queries: DataFrame, id_column: str, vector: str,
     size = len(sample) / int(np.clip(rows // LIST_ROWS, 1, MAX_LISTS))
     centroids = spark.sparkContext.broadcast(np.array(_balanced(_matrix(sample, dimensions), size)))
 
-    posted = stored(_post(kept, centroids, POST_RATIO, dimensions, kept.columns), "postings")
-    parts = posted.groupBy("_list").agg(F.ceil(F.count("*") / PART_ROWS).cast("int").alias("_parts"))
+    listed = stored(_listed(kept, centroids, dimensions), "lists")
+    lengths = np.zeros(len(centroids.value), np.int64)
+    for at, length in listed.groupBy("_list").count().collect():
+        lengths[at] = length
+    most = max(1, BLOCK_BYTES // (8 * dimensions))
+    starts, ends = _blocks(lengths, min(most, max(LIST_ROWS, rows // BLOCKS)))
     asked = (queries.where(F.col(id_column).isNotNull() & _usable(F.col(vector)) & (F.size(vector) == dimensions))
              .select(F.col(id_column).alias("query_id"), F.transform(vector, lambda x: x.cast("double") + 0.0).alias("_vector")))
     points = stored(asked.select("_vector").distinct().withColumn("_query", F.monotonically_increasing_id()), "queries")
-    shares = max(1, -(-points.count() // PART_ROWS))
+    shares = F.lit(max(1, -(-points.count() // most)))
     ratio = _reading_ratio(kept, points, centroids, k, dimensions)
-    reading = (_post(points, centroids, ratio, dimensions, points.columns).join(parts, "_list")
-               .withColumn("_part", F.explode(F.sequence(F.lit(0), F.col("_parts") - 1))).drop("_parts")
-               .withColumn("_share", F.pmod(F.xxhash64("_query"), F.lit(shares)).cast("int")))
-    lists = (posted.join(parts, "_list").withColumn("_part", F.pmod(F.xxhash64("_id"), F.col("_parts")).cast("int")).drop("_parts")
-             .withColumn("_share", F.explode(F.sequence(F.lit(0), F.lit(shares - 1)))))
+    reading = (_readers(points, centroids, ratio, starts, ends, dimensions)
+               .withColumn("_share", F.pmod(F.xxhash64("_query"), shares).cast("int")))
+    every = np.arange(len(lengths))
+    first, last = np.searchsorted(ends, every, side="right"), np.searchsorted(starts, every, side="right") - 1
+    first_block, parts = F.get(F.lit(first), F.col("_list")), F.get(F.lit(last - first + 1), F.col("_list"))
+    blocks = (listed.withColumn("_block", (first_block + F.pmod(F.xxhash64("_id"), parts)).cast("int")).drop("_list")
+              .withColumn("_share", F.explode(F.sequence(F.lit(0), (shares - 1).cast("int")))))
 
     def compare(own: pa.Table, candidates: pa.Table) -> pa.Table:
         asking, table = _matrix(own["_vector"], dimensions), _matrix(candidates["_vector"], dimensions)
         norms = (table ** 2).sum(axis=1)
         ids = candidates["_id"].to_numpy()
-        place, found, score = [], [], []
-        for i, q in enumerate(asking if len(ids) else asking[:0]):
-            # Products rank the list quickly; rows within their rounding error of the last place are measured exactly.
-            rough = norms - 2 * (table @ q)
-            last = np.partition(rough, min(k, len(rough) - 1))[min(k, len(rough) - 1)]
-            near = np.flatnonzero(~(rough > last + 1e-12 * dimensions * (norms.max() + q @ q)))
-            far = np.sqrt(((table[near] - q) ** 2).sum(axis=1))
-            best = np.lexsort((ids[near], far))[:k + 1]
-            place.append(np.full(len(best), i))
-            found.append(ids[near][best])
+        place, found, score = [np.zeros(0, np.int64)], [ids[:0]], [np.zeros(0)]
+        # The smallest of each run of rows: as many rows as runs are no farther than the last of these taken.
+        runs = np.arange(0, len(ids), max(1, len(ids) // (64 * (k + 1))))
+        for at in range(0, len(asking) if len(ids) else 0, QUERIES_AT_ONCE):
+            q = asking[at:at + QUERIES_AT_ONCE]
+            # Products rank the block quickly; rows within their rounding error of the last place are measured exactly.
+            rough = norms - 2 * (q @ table.T)
+            nth = min(k, len(runs) - 1)
+            last = np.partition(np.minimum.reduceat(rough, runs, axis=1), nth, axis=1)[:, nth]
+            row, near = np.nonzero(~(rough > (last + 1e-12 * dimensions * (norms.max() + (q ** 2).sum(axis=1)))[:, None]))
+            far = np.sqrt(((table[near] - q[row]) ** 2).sum(axis=1))
+            order = np.lexsort((ids[near], far, row))
+            best = order[np.arange(len(row)) - np.searchsorted(row, row) <= k]
+            place.append(at + row[best])
+            found.append(ids[near[best]])
             score.append(far[best])
-        place = np.concatenate([*place, np.zeros(0, np.int64)]).astype(np.int64)
-        return pa.table({"_query": own["_query"].take(pa.array(place)), "_id": np.concatenate([*found, ids[:0]]),
-                         "score": np.concatenate([*score, np.zeros(0)])})
+        return pa.table({"_query": own["_query"].take(pa.array(np.concatenate(place))), "_id": np.concatenate(found),
+                         "score": np.concatenate(score)})
 
-    near = (reading.groupBy("_list", "_part", "_share").cogroup(lists.groupBy("_list", "_part", "_share"))
+    near = (reading.groupBy("_block", "_share").cogroup(blocks.groupBy("_block", "_share"))
             .applyInArrow(compare, T.StructType([points.schema["_query"], kept.schema["_id"], T.StructField("score", T.DoubleType())])))
     ranked = Window.partitionBy("query_id").orderBy("score", "_id")
-    return (asked.distinct().join(points, "_vector").join(near.distinct(), "_query").where("query_id != _id")
+    return (asked.distinct().join(points, "_vector").join(near, "_query").where("query_id != _id")
             .withColumn("rank", F.row_number().over(ranked)).where(F.col("rank") <= k)
             .select("query_id", "rank", F.col("_id").alias(id_column), "score"))
 

@@ -284,6 +284,18 @@ def test_recall_holds_with_many_lists(spark, monkeypatch):
     assert len(got & want) / len(want) >= 0.98
 
 
+def test_queries_are_never_broadcast_with_the_blocks_they_read(spark):
+    points = np.random.default_rng(8).normal(size=(500, 8))
+    table = spark.createDataFrame([(i, p.tolist()) for i, p in enumerate(points)], "id long, v array<double>")
+    plan = neighbours.nearest(table, table.where("id % 100 = 0"), "id", "v")._jdf.queryExecution().executedPlan().toString()
+    assert "Broadcast" not in plan.split("FlatMapCoGroupsInArrow", 1)[1]
+
+
+def test_every_list_lies_whole_in_blocks_of_bounded_size():
+    starts, ends = neighbours._blocks(np.array([0, 4, 3, 4, 25, 1, 0, 9, 2]), 10)
+    assert list(zip(starts, ends)) == [(0, 3), (3, 4), (4, 5), (4, 5), (4, 5), (5, 8), (8, 9)]
+
+
 def test_pieces_restore_every_text(docs):
     encoded = pieces.encode_texts(docs.select("doc_id", F.coalesce("text", F.lit("")).alias("original")), "original", MODEL)
     assert pieces.decode_texts(encoded, "ids", MODEL).where("text != original").count() == 0
