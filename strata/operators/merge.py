@@ -52,6 +52,12 @@ def upsert(target: DataFrame, batch: DataFrame, keys, null_safe: bool = False) -
     return joined.select(*[F.when(hit, F.col(f"{_B}.{c}")).otherwise(F.col(f"{_T}.{c}")).alias(c) for c in cols])
 
 
+def replace_matched(target: DataFrame, batch: DataFrame, keys) -> DataFrame:
+    """Target rows whose key equals no batch key, plus every batch row once, also where the target holds a key twice."""
+    unmatched = target.alias(_T).join(batch.select(*keys).alias(_B), _key_condition(list(keys), False), "left_anti")
+    return unmatched.unionByName(batch)
+
+
 def upsert_tagged(target: DataFrame, batch: DataFrame, keys, null_safe: bool = False) -> DataFrame:
     """The merged rows plus ``merge_origin``: inserted, updated, unchanged or untouched.
 

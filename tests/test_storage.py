@@ -75,6 +75,18 @@ def test_upsert_or_create_rejects_a_different_schema_without_writing(spark, smal
     assert layer.read().count() == n
 
 
+def test_a_table_created_with_repeated_keys_takes_each_merged_row_once(spark, small_dir):
+    layer = PartitionedLayer(spark, work_dir(spark, "t-repeated"), BRONZE_SCHEMA, TRIP_KEY)
+    complete = " AND ".join(f"{k} IS NOT NULL" for k in TRIP_KEY)
+    trips = TripTables(spark, small_dir).bronze_trips().where(complete).dropDuplicates(list(TRIP_KEY)).orderBy(*TRIP_KEY).limit(5)
+    upsert_or_create(layer, trips.unionAll(trips))
+    assert layer.read().count() == 10
+    with pytest.raises(ValueError, match="not unique"):
+        upsert_or_create(layer, trips.unionAll(trips))
+    upsert_or_create(layer, trips.limit(2).withColumn("total_amount", F.lit(-1.0)))
+    assert sorted(r.total_amount == -1.0 for r in layer.read().collect()) == [False] * 6 + [True] * 2
+
+
 def test_schema_check_and_drifted_read(spark, small_dir):
     tables = TripTables(spark, small_dir)
     red = spark.read.parquet(tables.path("trip_redelivery")).schema
