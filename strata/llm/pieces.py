@@ -12,6 +12,8 @@ from __future__ import annotations
 import os
 import re
 from collections.abc import Iterator
+from functools import lru_cache
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -27,7 +29,7 @@ UNKNOWN_PENALTY = 10.0
 NOTHING = np.iinfo(np.int64).min
 #: Characters of equally long words that are worked on at once.
 CHARACTERS_AT_ONCE = 1 << 18
-REMEMBERED_WORDS = 1_000_000
+REMEMBERED_WORDS = 600_000
 ROWS_AT_ONCE = 1_000
 
 
@@ -156,9 +158,9 @@ class PieceCodec:
         units = [self.unit.findall(" " + t if self.prefix else t) if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
             self._forget()
-        self._learn(list({w for text in units for w in text if w not in self.known}))
-        known = self.known
-        which = np.fromiter((known[w] for text in units for w in text), np.int64)
+        words = list(chain.from_iterable(units))
+        self._learn(list(set(words).difference(self.known)))
+        which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         starts, many = np.cumsum(self.sizes) - self.sizes, self.sizes[which]
         ends = np.cumsum(many)
         out = self.ids[np.repeat(starts[which] - (ends - many), many) + np.arange(ends[-1] if len(ends) else 0)]
@@ -170,6 +172,12 @@ class PieceCodec:
         return text[1:] if self.prefix and text[:1] == " " else text
 
 
+@lru_cache(maxsize=2)
+def _loaded(model_file: str) -> PieceCodec:
+    """The codec of a model, read once by each Python worker and not by each of its tasks."""
+    return PieceCodec(model_file)
+
+
 def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     for whole in batches:
         for at in range(0, len(whole), ROWS_AT_ONCE):
@@ -185,7 +193,7 @@ def encode_texts(docs: DataFrame, text: str, model_file: str, ids: str = "ids")
     names = rows.columns
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model_file)
+        codec = _loaded(model_file)
         for batch in _slices(batches):
             flat, starts = codec.encode(batch.column(text).to_pylist())
             yield pa.RecordBatch.from_arrays(
@@ -200,7 +208,7 @@ def decode_texts(rows: DataFrame, ids: str, model_file: str, text: str = "text")
     names = kept.columns
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        codec = PieceCodec(model_file)
+        codec = _loaded(model_file)
         for batch in _slices(batches):
             texts = [codec.decode(x) if x else "" for x in batch.column(ids).to_pylist()]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, text])

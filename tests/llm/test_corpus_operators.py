@@ -366,3 +366,7 @@ def test_the_pipeline_leaves_only_the_tables_of_its_last_stage(spark, docs, tmp_
     assert {name.rsplit("-", 1)[0] for name in set(os.listdir(tables)) - before} == {"repeated-passages", "pieces", "pieces-starts"}
     spark.read.parquet(f"{odd_dir}/documents.parquet").where("false").write.parquet(f"{tmp_path}/documents.parquet")
     assert corpus_pipeline.run(spark, str(tmp_path)).collect() == []
+
+
+def test_a_worker_reads_a_piece_model_once():
+    assert pieces._loaded(MODEL) is pieces._loaded(MODEL)
