@@ -9,6 +9,10 @@ Plan: ``row_number() == 1`` over a window partitioned by the key. Spark
 turns the filter into a partial ``WindowGroupLimit`` before the shuffle, so
 each map task sends at most one row per key: a key holding a third of all
 rows is reduced map-side instead of landing whole in one reducer.
+
+``dedup_in_order`` deals rows out by ranges of the pickup instead, so that the
+result can be written by pickup month without moving it a second time. Only
+the few keys with very many rows go the way above.
 """
 
 from __future__ import annotations
@@ -22,6 +26,10 @@ from strata.schema import PICKUP, SURVIVOR_PRIORITY, TRIP_KEY
 
 _RANK = "__survivor_rank"
 
+# A key seen this often in such a share of the rows has about 100,000 rows.
+_LOOKED_AT = 0.001
+_OFTEN = 100
+
 
 def dedup_by_key(df: DataFrame, keys=TRIP_KEY, priority=SURVIVOR_PRIORITY) -> DataFrame:
     """One row per distinct key (NULL key parts group together)."""
@@ -30,11 +38,29 @@ def dedup_by_key(df: DataFrame, keys=TRIP_KEY, priority=SURVIVOR_PRIORITY) -> Da
     return df.withColumn(_RANK, F.row_number().over(window)).where(F.col(_RANK) == 1).drop(_RANK)
 
 
+def frequent_keys(df: DataFrame, keys) -> DataFrame | None:
+    """Keys with very many rows, as estimated from a sample; None if there are none. At most one for 100,000 rows."""
+    found = df.select(*keys).sample(_LOOKED_AT, seed=1).groupBy(*keys).count().where(F.col("count") >= _OFTEN).select(*keys)
+    rows = found.collect()
+    return df.sparkSession.createDataFrame(rows, found.schema) if rows else None
+
+
+def dedup_in_order(df: DataFrame, keys=TRIP_KEY, priority=SURVIVOR_PRIORITY) -> DataFrame:
+    """The rows of ``dedup_by_key``, with near pickups in the same task."""
+    ranges = sorted(keys, key=lambda k: k != PICKUP)
+    frequent = frequent_keys(df, keys)
+    if frequent is None:
+        return dedup_by_key(df.repartitionByRange(*ranges), keys, priority)
+    same = [F.col(f"a.{k}").eqNullSafe(F.col(f"b.{k}")) for k in keys]
+    rare, often = (df.alias("a").join(F.broadcast(frequent).alias("b"), same, how) for how in ("left_anti", "left_semi"))
+    return dedup_by_key(rare.repartitionByRange(*ranges), keys, priority).unionByName(dedup_by_key(often, keys, priority))
+
+
 def derive_year_month(df: DataFrame, ts: str = PICKUP) -> DataFrame:
     """Add ``year`` and ``month`` of ``ts``, keeping every row and column."""
     return df.withColumns({"year": year_of(ts), "month": month_of(ts)})
 
 
-def bronze_batch(raw: DataFrame, keys=TRIP_KEY) -> DataFrame:
-    """The bronze transform: pickup year and month, then one row per trip key."""
-    return dedup_by_key(derive_year_month(raw), keys)
+def bronze_batch(raw: DataFrame, keys=TRIP_KEY, in_order: bool = False) -> DataFrame:
+    """The bronze transform: pickup year and month, then one row per trip key, on request with near pickups in the same task."""
+    return (dedup_in_order if in_order else dedup_by_key)(derive_year_month(raw), keys)

@@ -26,6 +26,9 @@ _T_ROW = "__merge_target_row"
 _B_ROW = "__merge_batch_row"
 ORIGIN = "merge_origin"
 
+# Keys that are sent to every executor at most.
+FEW_KEYS = 1_000_000
+
 
 def _key_condition(keys, null_safe: bool) -> Column:
     cond = None
@@ -52,10 +55,28 @@ def upsert(target: DataFrame, batch: DataFrame, keys, null_safe: bool = False) -
     return joined.select(*[F.when(hit, F.col(f"{_B}.{c}")).otherwise(F.col(f"{_T}.{c}")).alias(c) for c in cols])
 
 
-def replace_matched(target: DataFrame, batch: DataFrame, keys) -> DataFrame:
-    """Target rows whose key equals no batch key, plus every batch row once, also where the target holds a key twice."""
-    unmatched = target.alias(_T).join(batch.select(*keys).alias(_B), _key_condition(list(keys), False), "left_anti")
-    return unmatched.unionByName(batch)
+def unmatched(target: DataFrame, batch: DataFrame, keys, null_safe: bool = False) -> tuple[DataFrame, bool]:
+    """Target rows whose key equals no batch key, and whether they stayed in place, as in most merges.
+
+    Whole rows need not be shuffled if a few keys tell which of them stay:
+    those of a small batch, or those that a large one lacks.
+    """
+    target, given = target.alias(_T), batch.select(*keys)
+    match = _key_condition(list(keys), null_safe)
+    if few_keys(given):
+        return target.join(F.broadcast(given).alias(_B), match, "left_anti"), True
+    whole = F.lit(True)
+    for k in () if null_safe else keys:
+        whole = whole & F.col(k).isNotNull()
+    lacking = target.where(whole).select(*keys).alias(_T).join(given.alias(_B), match, "left_anti").checkpoint(eager=True)
+    if not few_keys(lacking):
+        return target.join(given.alias(_B), match, "left_anti"), False
+    return target.where(~whole).unionByName(target.where(whole).join(F.broadcast(lacking).alias(_B), match, "left_semi")), True
+
+
+def few_keys(keys: DataFrame) -> bool:
+    """Whether keys fit into every executor's memory."""
+    return keys.limit(FEW_KEYS + 1).count() <= FEW_KEYS
 
 
 def upsert_tagged(target: DataFrame, batch: DataFrame, keys, null_safe: bool = False) -> DataFrame:

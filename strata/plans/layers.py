@@ -37,13 +37,13 @@ def bronze_step(store: TripStore, raw: DataFrame, mode: str = "merge", null_safe
     be repeated after a stop without merging twice. Returns the deduplicated
     batch as written.
     """
-    batch = _align(bronze_batch(raw, TRIP_KEY), store.trip_schema)
+    batch = _align(bronze_batch(raw, TRIP_KEY, in_order=True), store.trip_schema)
     stage = store.stage_path(f"{stage_name}-bronze") if stage_name else None
     if mode == "overwrite":
-        store.bronze.overwrite(batch)
+        store.bronze.overwrite(batch, in_order=True)
         return store.bronze.read()
     # The batch is unique on the key by construction, so no extra key check.
-    store.bronze.upsert(batch, TRIP_KEY, null_safe=null_safe, check_keys=False, stage_path=stage)
+    store.bronze.upsert(batch, TRIP_KEY, null_safe=null_safe, check_keys=False, stage_path=stage, in_order=True)
     return batch
 
 
@@ -58,11 +58,11 @@ def silver_step(store: TripStore, mode: str = "merge", null_safe: bool = False,
     source = store.bronze.read() if bronze is None else bronze
     batch = clean(source, rules)
     if mode == "overwrite":
-        store.silver.overwrite(batch)
+        store.silver.overwrite(batch, in_order=bronze is None)
         return store.silver.read()
     stage = store.stage_path(f"{stage_name}-silver") if stage_name else None
     store.silver.upsert(batch, TRIP_KEY, null_safe=null_safe, check_keys=store.silver.exists() and not null_safe,
-                        stage_path=stage)
+                        stage_path=stage, in_order=bronze is None)
     return batch
 
 

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.dates import month_of, year_of
-from strata.operators.merge import check_unique_keys, replace_matched, upsert
+from strata.operators.merge import check_unique_keys, duplicate_key_rows, unmatched, upsert
 from strata.schema import PARTITION_COLUMNS, PICKUP
 
 SUCCESS = "_SUCCESS"
@@ -110,9 +110,12 @@ class PartitionedLayer:
                              f"{self.schema.simpleString()} at {self.path}")
         return df.select(*self.schema.fieldNames())
 
-    def overwrite(self, df: DataFrame) -> None:
-        """Create or wholly replace the layer (a partly written one included), whatever the session's overwrite mode."""
-        self._write(self._rebalanced(df), "static")
+    def overwrite(self, df: DataFrame, in_order: bool = False) -> None:
+        """Create or wholly replace the layer (a partly written one included), whatever the session's overwrite mode.
+
+        Rows ``in_order``, whose tasks hold few partitions each, are written without a shuffle.
+        """
+        self._write(df if in_order else self._rebalanced(df), "static")
 
     def replace_partitions(self, df: DataFrame) -> None:
         """Replace exactly the partitions present in ``df``; keep the others' files."""
@@ -175,7 +178,7 @@ class PartitionedLayer:
         return [tuple(r) for r in batch.select(*self.partition_by).distinct().collect()]
 
     def upsert(self, batch: DataFrame, keys=None, null_safe: bool = False, check_keys: bool = True,
-               stage_path: str | None = None) -> None:
+               stage_path: str | None = None, in_order: bool = False) -> None:
         """Merge ``batch`` into the layer, reading and rewriting only the partitions it can match.
 
         The partition columns derive from the key, so a matched row lies in a
@@ -196,7 +199,7 @@ class PartitionedLayer:
         if not self.exists() or (stage_path is not None and path_exists(self.spark, creating)):
             if stage_path is not None:
                 touch(self.spark, creating)
-            self.overwrite(batch)
+            self.overwrite(batch, in_order)
             return
         batch = batch.checkpoint(eager=True)
         if check_keys:
@@ -210,13 +213,17 @@ class PartitionedLayer:
             touched |= set(self.touched_partitions(batch.withColumns({"year": year_of(PICKUP), "month": month_of(PICKUP)})))
         strays = self.strays()
         held = self.read().where(partition_match(touched.union(strays), self.partition_by))
-        merged = upsert(held, batch, keys, null_safe=True) if null_safe else replace_matched(held, batch, keys)
+        if null_safe and not duplicate_key_rows(held, keys).isEmpty():
+            merged, in_order = upsert(held, batch, keys, null_safe=True), False
+        else:
+            kept, in_place = unmatched(held, batch, keys, null_safe)
+            merged, in_order = kept.unionByName(batch), in_order and in_place
         if stage_path is None and not strays and not batch.where(self._astray()).limit(1).collect():
-            self._write(self._rebalanced(merged), "dynamic")
+            self._write(merged if in_order else self._rebalanced(merged), "dynamic")
             return
         parent, name = self.path.rsplit("/", 1)
         stage_path = stage_path or f"{parent}/_staging/{name}-{uuid.uuid4().hex[:12]}"
-        self._staged(stage_path).overwrite(merged)
+        self._staged(stage_path).overwrite(merged, in_order)
         self._swap_in(stage_path)
 
     def replace(self, rows: DataFrame, partitions: list[tuple], stage_path: str) -> None:

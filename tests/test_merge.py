@@ -1,6 +1,7 @@
 """Upsert semantics: whole-row replacement, NULL keys, idempotence."""
 
-from strata.operators.merge import check_unique_keys, upsert, upsert_tagged
+from strata.operators import merge
+from strata.operators.merge import check_unique_keys, unmatched, upsert, upsert_tagged
 
 import pytest
 
@@ -45,3 +46,14 @@ def test_repeated_batch_key_is_rejected(spark):
     with pytest.raises(ValueError):
         check_unique_keys(frame(spark, [(1, "a"), (1, "b")]), ["k"])
     check_unique_keys(frame(spark, [(None, "a"), (None, "b")]), ["k"], null_safe=False)
+
+
+@pytest.mark.parametrize("few, in_place", [(10, True), (1, True), (0, False)])
+def test_unmatched_rows_are_the_same_whichever_keys_are_sent_around(spark, monkeypatch, few, in_place):
+    """Ten keys hold the whole batch, one holds what the batch lacks, and none holds neither."""
+    monkeypatch.setattr(merge, "FEW_KEYS", few)
+    target = frame(spark, [(1, "a"), (1, "b"), (2, "c"), (3, "d"), (None, "x")])
+    batch = frame(spark, [(1, "e"), (2, "f"), (4, "g"), (None, "y")])
+    for null_safe, expected in ((False, {"d", "x"}), (True, {"d"})):
+        rows, stayed = unmatched(target, batch, ["k"], null_safe)
+        assert stayed == in_place and {r.v for r in rows.collect()} == expected

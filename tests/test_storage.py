@@ -6,7 +6,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from strata.config import work_dir
+from strata.operators import dedup
 from strata.operators.dedup import bronze_batch
+from strata.plans.layers import silver_step
+from strata.plans.store import TripStore
 from strata.schema import BRONZE_SCHEMA, REVENUE_BY_DAY_SCHEMA, TRIP_KEY
 from strata.sources.layers import PartitionedLayer, VersionedTable, upsert_or_create
 from strata.sources.raw import SchemaMismatchError, compare_schema, read_delivery
@@ -100,3 +103,25 @@ def test_schema_check_and_drifted_read(spark, small_dir):
     bad.write.parquet(path)
     with pytest.raises(SchemaMismatchError):
         read_delivery(spark, path)
+
+
+def last_plan(spark):
+    return spark._jsparkSession.sharedState().statusStore().executionsList().last().physicalPlanDescription().split("== Initial Plan ==")[0]
+
+
+def test_layers_are_built_with_one_shuffle_of_whole_trips(spark, small_dir):
+    store = TripStore(spark, work_dir(spark, "t-one-shuffle"))
+    store.bronze.overwrite(bronze_batch(TripTables(spark, small_dir).trip_records(), in_order=True), in_order=True)
+    assert last_plan(spark).count("- Exchange (") == 1
+    silver_step(store, mode="overwrite")
+    assert "WriteFiles" in last_plan(spark) and "Exchange" not in last_plan(spark)
+
+
+def test_trips_in_order_are_the_same_trips_also_with_frequent_keys(spark, small_dir, monkeypatch):
+    raw = TripTables(spark, small_dir).trip_records()
+    expected = sorted(map(str, bronze_batch(raw).collect()))
+    assert sorted(map(str, bronze_batch(raw, in_order=True).collect())) == expected
+    monkeypatch.setattr(dedup, "_LOOKED_AT", 1.0)
+    monkeypatch.setattr(dedup, "_OFTEN", 2)
+    assert dedup.frequent_keys(raw, TRIP_KEY).count() > 1
+    assert sorted(map(str, bronze_batch(raw, in_order=True).collect())) == expected
