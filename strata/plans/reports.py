@@ -14,14 +14,15 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from strata.config import checkpoint_root
+from strata.config import checkpoint_root, work_dir
 from strata.functions.dates import date_of, hour_of, minutes_between
 from strata.operators import marts as M
 from strata.operators.cleaning import clean, rejects_by_rule
-from strata.operators.dedup import bronze_batch
 from strata.operators.difference import differing_keys
 from strata.operators.flows import flow_rank
+from strata.plans.layers import bronze_step
 from strata.plans.sql_fragments import SILVER_OF_BRONZE_SQL, TRIP_KEY_SQL, bronze_of_sql
+from strata.plans.store import TripStore
 from strata.schema import BRONZE_SCHEMA, TRIP_KEY
 from strata.sources.tables import TripTables
 
@@ -339,7 +340,9 @@ def zone_flow_rank(spark: SparkSession, data_dir: str) -> DataFrame:
 def layer_difference(spark: SparkSession, data_dir: str) -> DataFrame:
     """Which trips differ between stored bronze and its rebuild from the raw delivery, before one replaces the other."""
     tables = TripTables(spark, data_dir)
-    return differing_keys(tables.bronze_trips(), bronze_batch(tables.trip_records()), TRIP_KEY)
+    # The rebuild is stored, as it is read twice and may then replace the layer.
+    rebuilt = bronze_step(TripStore(spark, work_dir(spark, "rebuilt")), tables.trip_records(), mode="overwrite")
+    return differing_keys(tables.bronze_trips(), rebuilt, TRIP_KEY)
 
 
 _COMPARED = [c for c in BRONZE_SCHEMA.fieldNames() if c not in TRIP_KEY]

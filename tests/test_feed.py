@@ -144,3 +144,14 @@ def test_subtotals_of_the_cube_add_up(spark, odd_dir):
         flags = (r["all_dates"], r["all_vendors"], r["all_payment_types"])
         totals[flags] = totals.get(flags, 0) + r["trip_count"]
     assert len(totals) == 8 and len(set(totals.values())) == 1
+
+
+def test_trips_that_one_copy_lacks_are_not_compared_column_by_column(spark):
+    before = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    try:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+        found = differing_keys(spark.range(0, 50).selectExpr("id", "1 AS v"), spark.range(49, 99).selectExpr("id", "2 AS v"), ["id"])
+        assert "SortMergeJoin" not in found._jdf.queryExecution().toString()
+        assert found.count() == 99 and [r.id for r in found.where("changed_columns = array('v')").collect()] == [49]
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", before)
