@@ -188,7 +188,7 @@ def backfill_by_month(store: TripStore, raw: DataFrame, run_id: str = "backfill"
     A month's bronze batch merges into bronze, its valid rows merge into
     silver, and the marts are rebuilt from all stored silver. Each finished
     month is logged, so a restarted backfill resumes at the first unfinished
-    month.
+    month. Its rows go to one partition, so they are written as they come.
     """
     log = store.run_log(run_id)
     for year, month in _month_slices(raw):
@@ -197,8 +197,8 @@ def backfill_by_month(store: TripStore, raw: DataFrame, run_id: str = "backfill"
             continue
         batch = bronze_batch(_slice(raw, year, month), TRIP_KEY)
         batch = _align(batch, store.trip_schema).checkpoint(eager=True)
-        store.bronze.upsert(batch, TRIP_KEY, check_keys=False, stage_path=store.stage_path(f"{run_id}-{step}-bronze"))
-        store.silver.upsert(clean(batch), TRIP_KEY, check_keys=False, stage_path=store.stage_path(f"{run_id}-{step}-silver"))
+        store.bronze.upsert(batch, TRIP_KEY, check_keys=False, stage_path=store.stage_path(f"{run_id}-{step}-bronze"), in_order=True)
+        store.silver.upsert(clean(batch), TRIP_KEY, check_keys=False, stage_path=store.stage_path(f"{run_id}-{step}-silver"), in_order=True)
         gold_step(store, mode="overwrite", publish=False)
         log.mark(step)
     return stored_marts_long(store)
