@@ -63,7 +63,7 @@ def stored(df: DataFrame, label: str) -> DataFrame:
 
 def slices(batch: pa.RecordBatch, text: str, rows: int = 2000, size: int = 16 << 20) -> Iterator[pa.RecordBatch]:
     """Cut a batch into runs of rows whose texts have at most ``size`` bytes together; a longer text stands alone."""
-    ends, at = np.cumsum(pc.binary_length(batch.column(text)).to_numpy(zero_copy_only=False)), 0
+    ends, at = np.cumsum(pc.fill_null(pc.binary_length(batch.column(text)), 0).to_numpy(zero_copy_only=False)), 0
     while at < len(batch):
         before = ends[at - 1] if at else 0
         end = min(at + rows, max(at + 1, int(np.searchsorted(ends, before + size, side="right"))))

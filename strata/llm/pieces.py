@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from strata.llm.frames import read_table
+from strata.llm.frames import read_table, slices
 
 SPACE_MARK = "▁"
 BASE = np.uint64(0x9E3779B97F4A7C15)
@@ -30,7 +30,8 @@ NOTHING = np.iinfo(np.int64).min
 #: Characters of equally long words that are worked on at once.
 CHARACTERS_AT_ONCE = 1 << 18
 REMEMBERED_WORDS = 600_000
-ROWS_AT_ONCE = 1_000
+BYTES_AT_ONCE = 1 << 20
+ARRAYS_AT_ONCE = 250
 
 
 class PieceCodec:
@@ -72,9 +73,10 @@ class PieceCodec:
             self.unit = re.compile(r" *[^ \n]+|\n| +")
         else:
             self.unit = re.compile(r" *[^\W\d_]+(?=[.,])|[.,][^ \n]*| *[^ \n]+|\n| +")
-        self._forget()
+        self.forget()
 
-    def _forget(self) -> None:
+    def forget(self) -> None:
+        """Give up the memory that holds the words met so far."""
         self.known: dict[str, int] = {}
         self.ids, self.sizes = np.zeros(0, np.int32), np.zeros(0, np.int64)
 
@@ -157,14 +159,15 @@ class PieceCodec:
         """All ids in a row, and where each text's ids start (one entry more than texts)."""
         units = [self.unit.findall(" " + t if self.prefix else t) if t else [] for t in texts]
         if len(self.known) > REMEMBERED_WORDS:
-            self._forget()
+            self.forget()
         words = list(chain.from_iterable(units))
         self._learn(list(set(words).difference(self.known)))
         which = np.fromiter(map(self.known.__getitem__, words), np.int64, len(words))
         starts, many = np.cumsum(self.sizes) - self.sizes, self.sizes[which]
         ends = np.cumsum(many)
-        out = self.ids[np.repeat(starts[which] - (ends - many), many) + np.arange(ends[-1] if len(ends) else 0)]
-        return out, np.r_[0, ends][np.r_[0, np.cumsum([len(text) for text in units])].astype(np.int64)]
+        at = np.arange(ends[-1] if len(ends) else 0, dtype=np.int32)
+        at += np.repeat((starts[which] - (ends - many)).astype(np.int32), many)
+        return self.ids[at], np.r_[0, ends][np.r_[0, np.cumsum([len(text) for text in units])].astype(np.int64)]
 
     def decode(self, ids: list[int] | np.ndarray) -> str:
         """The text of some ids; bytes that form no character become the replacement character."""
@@ -178,12 +181,6 @@ def _loaded(model_file: str) -> PieceCodec:
     return PieceCodec(model_file)
 
 
-def _slices(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for whole in batches:
-        for at in range(0, len(whole), ROWS_AT_ONCE):
-            yield whole.slice(at, ROWS_AT_ONCE)
-
-
 def encode_texts(docs: DataFrame, text: str, model_file: str, ids: str = "ids") -> DataFrame:
     """Add the piece ids of every text as an array; null and empty texts get an empty one.
 
@@ -194,10 +191,13 @@ def encode_texts(docs: DataFrame, text: str, model_file: str, ids: str = "ids")
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _loaded(model_file)
-        for batch in _slices(batches):
-            flat, starts = codec.encode(batch.column(text).to_pylist())
-            yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(flat))], [*names, ids])
+        try:
+            for batch in chain.from_iterable(slices(whole, text, size=BYTES_AT_ONCE) for whole in batches):
+                flat, starts = codec.encode(batch.column(text).to_pylist())
+                yield pa.RecordBatch.from_arrays(
+                    [*batch.columns, pa.ListArray.from_arrays(pa.array(starts.astype(np.int32)), pa.array(flat))], [*names, ids])
+        finally:
+            codec.forget()  # the worker stays, and its next task may be one that only decodes
 
     return rows.mapInArrow(encode, T.StructType([*rows.schema.fields, T.StructField(ids, T.ArrayType(T.IntegerType()))]))
 
@@ -209,8 +209,11 @@ def decode_texts(rows: DataFrame, ids: str, model_file: str, text: str = "text")
 
     def decode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         codec = _loaded(model_file)
-        for batch in _slices(batches):
-            texts = [codec.decode(x) if x else "" for x in batch.column(ids).to_pylist()]
+        for batch in (whole.slice(at, ARRAYS_AT_ONCE) for whole in batches for at in range(0, len(whole), ARRAYS_AT_ONCE)):
+            arrays = batch.column(ids)
+            flat, ends = arrays.values.to_numpy(zero_copy_only=False), arrays.offsets.to_pylist()
+            # One array at a time becomes a list, as numbers take much more memory there.
+            texts = [codec.decode(flat[start:end].tolist()) for start, end in zip(ends, ends[1:])]
             yield pa.RecordBatch.from_arrays([*batch.columns, pa.array(texts, pa.string())], [*names, text])
 
     return kept.mapInArrow(decode, T.StructType([*kept.schema.fields, T.StructField(text, T.StringType())]))

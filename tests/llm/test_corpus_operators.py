@@ -370,3 +370,13 @@ def test_the_pipeline_leaves_only_the_tables_of_its_last_stage(spark, docs, tmp_
 
 def test_a_worker_reads_a_piece_model_once():
     assert pieces._loaded(MODEL) is pieces._loaded(MODEL)
+
+
+def test_workers_forget_the_words_of_ended_tasks(docs):
+    pieces.encode_texts(docs, "text", MODEL).count()
+
+    def remembered(batches):
+        for _ in batches:
+            yield pa.RecordBatch.from_pydict({"words": pa.array([len(pieces._loaded(MODEL).known)], pa.int64())})
+
+    assert {row.words for row in docs.select("doc_id").repartition(8).mapInArrow(remembered, "words long").collect()} == {0}
