@@ -63,4 +63,4 @@ def derive_year_month(df: DataFrame, ts: str = PICKUP) -> DataFrame:
 
 def bronze_batch(raw: DataFrame, keys=TRIP_KEY, in_order: bool = False) -> DataFrame:
     """The bronze transform: pickup year and month, then one row per trip key, on request with near pickups in the same task."""
-    return (dedup_in_order if in_order else dedup_by_key)(derive_year_month(raw), keys)
+    return derive_year_month((dedup_in_order if in_order else dedup_by_key)(raw, keys))

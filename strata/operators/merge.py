@@ -74,6 +74,29 @@ def unmatched(target: DataFrame, batch: DataFrame, keys, null_safe: bool = False
     return target.where(~whole).unionByName(target.where(whole).join(F.broadcast(lacking).alias(_B), match, "left_semi")), True
 
 
+def unmatched_if_single(target: DataFrame, batch: DataFrame, keys) -> tuple[DataFrame, bool] | None:
+    """``unmatched`` for a NULL-safe merge, or None if a batch row would replace several target rows.
+
+    One pass over the keys of both sides finds those that the batch lacks and
+    those that it would replace more than once.
+    """
+    target, given = target.alias(_T), batch.select(*keys)
+    match = _key_condition(list(keys), True)
+    if few_keys(given):
+        hit = target.join(F.broadcast(given).alias(_B), match, "left_semi")
+        return unmatched(target, batch, keys, True) if duplicate_key_rows(hit, keys).isEmpty() else None
+    noted = (target.select(*keys, F.lit(1).alias(_T_ROW), F.lit(0).alias(_B_ROW))
+             .unionByName(given.withColumns({_T_ROW: F.lit(0), _B_ROW: F.lit(1)}))
+             .groupBy(*keys).agg(F.sum(_T_ROW).alias(_T_ROW), F.max(_B_ROW).alias(_B_ROW))
+             .where((F.col(_B_ROW) == 0) | (F.col(_T_ROW) > 1)).checkpoint(eager=True))
+    if not noted.where(F.col(_B_ROW) == 1).isEmpty():
+        return None
+    lacking = noted.select(*keys)
+    if not few_keys(lacking):
+        return target.join(given.alias(_B), match, "left_anti"), False
+    return target.join(F.broadcast(lacking).alias(_B), match, "left_semi"), True
+
+
 def few_keys(keys: DataFrame) -> bool:
     """Whether keys fit into every executor's memory."""
     return keys.limit(FEW_KEYS + 1).count() <= FEW_KEYS

@@ -28,7 +28,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from strata.functions.dates import month_of, year_of
-from strata.operators.merge import check_unique_keys, duplicate_key_rows, unmatched, upsert
+from strata.operators.merge import check_unique_keys, unmatched, unmatched_if_single, upsert
 from strata.schema import PARTITION_COLUMNS, PICKUP
 
 SUCCESS = "_SUCCESS"
@@ -134,7 +134,7 @@ class PartitionedLayer:
         return df.hint("rebalance", *[F.col(c) for c in self.partition_by])
 
     def _write(self, df: DataFrame, replaced: str) -> None:
-        (self._conform(df).write.mode("overwrite").option("partitionOverwriteMode", replaced)
+        (self._conform(df).write.mode("overwrite").option("partitionOverwriteMode", replaced).option("compression", "zstd")
          .partitionBy(*self.partition_by).parquet(self.path))
 
     def _astray(self) -> Column:
@@ -213,10 +213,11 @@ class PartitionedLayer:
             touched |= set(self.touched_partitions(batch.withColumns({"year": year_of(PICKUP), "month": month_of(PICKUP)})))
         strays = self.strays()
         held = self.read().where(partition_match(touched.union(strays), self.partition_by))
-        if null_safe and not duplicate_key_rows(held, keys).isEmpty():
+        staying = unmatched_if_single(held, batch, keys) if null_safe else unmatched(held, batch, keys)
+        if staying is None:
             merged, in_order = upsert(held, batch, keys, null_safe=True), False
         else:
-            kept, in_place = unmatched(held, batch, keys, null_safe)
+            kept, in_place = staying
             merged, in_order = kept.unionByName(batch), in_order and in_place
         if stage_path is None and not strays and not batch.where(self._astray()).limit(1).collect():
             self._write(merged if in_order else self._rebalanced(merged), "dynamic")

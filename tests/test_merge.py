@@ -1,7 +1,7 @@
 """Upsert semantics: whole-row replacement, NULL keys, idempotence."""
 
 from strata.operators import merge
-from strata.operators.merge import check_unique_keys, unmatched, upsert, upsert_tagged
+from strata.operators.merge import check_unique_keys, unmatched, unmatched_if_single, upsert, upsert_tagged
 
 import pytest
 
@@ -57,3 +57,12 @@ def test_unmatched_rows_are_the_same_whichever_keys_are_sent_around(spark, monke
     for null_safe, expected in ((False, {"d", "x"}), (True, {"d"})):
         rows, stayed = unmatched(target, batch, ["k"], null_safe)
         assert stayed == in_place and {r.v for r in rows.collect()} == expected
+
+
+@pytest.mark.parametrize("few, in_place", [(10, True), (2, True), (0, False)])
+def test_a_null_safe_merge_notes_only_repeated_keys_that_the_batch_replaces(spark, monkeypatch, few, in_place):
+    monkeypatch.setattr(merge, "FEW_KEYS", few)
+    target = frame(spark, [(1, "a"), (2, "b"), (3, "c"), (3, "d"), (5, "e"), (None, "x")])
+    rows, stayed = unmatched_if_single(target, frame(spark, [(1, "f"), (2, "g"), (None, "y")]), ["k"])
+    assert stayed == in_place and {r.v for r in rows.collect()} == {"c", "d", "e"}
+    assert unmatched_if_single(target, frame(spark, [(1, "f"), (2, "g"), (3, "h")]), ["k"]) is None
