@@ -21,8 +21,14 @@ STATE_PROVIDER_CONF = "spark.sql.streaming.stateStore.providerClass"
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:
-    """Keep large streaming state in RocksDB (must be set before a query first starts)."""
+    """Keep large streaming state in RocksDB (must be set before a query first starts).
+
+    Each micro-batch then stores only what it changed, and no key is looked up
+    a second time just to count the rows of the state.
+    """
     spark.conf.set(STATE_PROVIDER_CONF, ROCKSDB_PROVIDER)
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.changelogCheckpointing.enabled", "true")
+    spark.conf.set("spark.sql.streaming.stateStore.rocksdb.trackTotalNumberOfRows", "false")
 
 
 def bronze_stream(raw: DataFrame, keys=TRIP_KEY) -> DataFrame:

@@ -8,6 +8,7 @@ from strata.plans import approx_jobs, raw_reports, reports
 from strata.plans.sql_fragments import SILVER_OF_BRONZE_SQL
 from strata.sources.raw import stream_delivery
 from strata.streaming import jobs as streaming
+from strata.streaming.bronze import start_bronze_ingest
 from strata.streaming.quality import RunningMetrics, start_quality_metrics
 from tests.conftest import data_root, duck, rows_equal
 
@@ -23,6 +24,14 @@ def test_stream_bronze_has_one_row_per_key(spark, small_dir):
     assert got.count() == keys == raw_reports.dedup_trip_key(spark, small_dir).count()
 
 
+def test_stream_state_stores_what_each_micro_batch_changed(spark, odd_dir):
+    root = work_dir(spark, "t-state")
+    spark.read.parquet(f"{odd_dir}/trip_records.parquet").repartition(2).write.parquet(f"{root}/raw")
+    start_bronze_ingest(spark, f"{root}/raw", f"{root}/bronze", f"{root}/_checkpoint", max_files_per_trigger=1).awaitTermination()
+    kept = [name for _, _, names in os.walk(f"{root}/_checkpoint/state".removeprefix("file:")) for name in names]
+    assert any(name.endswith(".changelog") for name in kept)
+
+
 def test_stream_quality_metrics_equal_batch_profile(spark, small_dir):
     got = {(r.metric, r.columns): r.value for r in streaming.stream_quality_metrics(spark, small_dir).collect()}
     dup = raw_reports.duplicate_key_count(spark, small_dir).where("table_name = 'trip_records'").first()
