@@ -30,6 +30,9 @@ _RANK = "__survivor_rank"
 _LOOKED_AT = 0.001
 _OFTEN = 100
 
+# A task sorts all its rows, so that its memory grows with them.
+_ROWS_A_TASK = 1_000_000
+
 
 def dedup_by_key(df: DataFrame, keys=TRIP_KEY, priority=SURVIVOR_PRIORITY) -> DataFrame:
     """One row per distinct key (NULL key parts group together)."""
@@ -45,9 +48,15 @@ def frequent_keys(df: DataFrame, keys) -> DataFrame | None:
     return df.sparkSession.createDataFrame(rows, found.schema) if rows else None
 
 
+def enough_tasks(df: DataFrame) -> list[int]:
+    """How many tasks to deal the rows out to, if the session's shuffles have too few; else nothing."""
+    needed = df.count() // _ROWS_A_TASK + 1
+    return [needed] if needed > int(df.sparkSession.conf.get("spark.sql.shuffle.partitions")) else []
+
+
 def dedup_in_order(df: DataFrame, keys=TRIP_KEY, priority=SURVIVOR_PRIORITY) -> DataFrame:
     """The rows of ``dedup_by_key``, with near pickups in the same task."""
-    ranges = sorted(keys, key=lambda k: k != PICKUP)
+    ranges = [*enough_tasks(df), *sorted(keys, key=lambda k: k != PICKUP)]
     frequent = frequent_keys(df, keys)
     if frequent is None:
         return dedup_by_key(df.repartitionByRange(*ranges), keys, priority)

@@ -125,3 +125,12 @@ def test_trips_in_order_are_the_same_trips_also_with_frequent_keys(spark, small_
     monkeypatch.setattr(dedup, "_OFTEN", 2)
     assert dedup.frequent_keys(raw, TRIP_KEY).count() > 1
     assert sorted(map(str, bronze_batch(raw, in_order=True).collect())) == expected
+
+
+def test_no_task_sorts_more_trips_because_the_session_has_few_shuffle_partitions(spark, small_dir, monkeypatch):
+    raw = TripTables(spark, small_dir).trip_records()
+    expected = sorted(map(str, bronze_batch(raw).collect()))
+    monkeypatch.setattr(dedup, "_ROWS_A_TASK", 100)
+    got = bronze_batch(raw, in_order=True)
+    largest = got.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0]
+    assert largest <= 300 and sorted(map(str, got.collect())) == expected
