@@ -2,10 +2,11 @@
 
 from strata.config import work_dir
 from strata.plans.layers import stored_marts_long
-from strata.plans.runs import FileIngestLog, GatedRunFailed, LayeredRun, backfill_by_month, ingest_new_files
+from strata.plans.runs import FileIngestLog, GatedRunFailed, LayeredRun, backfill_by_month, ingest_new_files, quality_report_history
 from strata.plans.store import TripStore
 from strata.sources.layers import RunLog
 from strata.sources.tables import TripTables
+from tests.conftest import duck
 from tests.edge_rows import edge_trips
 
 import pytest
@@ -101,3 +102,15 @@ def test_backfill_stopped_in_its_first_and_last_slice_merges_once(spark, monkeyp
     backfill_by_month(stores[1], raw)
     assert all_rows(stores[0].bronze.read()) == all_rows(stores[1].bronze.read())
     assert all_rows(stores[0].silver.read()) == all_rows(stores[1].silver.read())
+
+
+def test_report_history_follows_the_row_count_from_run_to_run(spark, small_dir):
+    """Trips with a NULL in their key match nothing, so the second run stores them again."""
+    reports = quality_report_history(spark, small_dir).collect()
+    key = "VendorID, tpep_pickup_datetime, tpep_dropoff_datetime"
+    first = f"SELECT DISTINCT {key} FROM trip_records"
+    both = f"SELECT {key} FROM trip_records UNION SELECT {key} FROM trip_redelivery"
+    again = f"SELECT * FROM ({first}) WHERE VendorID IS NULL OR tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL"
+    n_first, n_both, n_again = (len(duck(small_dir).execute(q).fetchall()) for q in (first, both, again))
+    assert len(reports) == 14
+    assert {r.run_number: r.value for r in reports if r.metric == "row_count"} == {1: n_first, 2: n_both + n_again}

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from strata.config import work_dir
 from strata.operators import dedup
 from strata.operators.dedup import bronze_batch
-from strata.plans.layers import silver_step
+from strata.plans.layers import bronze_step, silver_step
 from strata.plans.store import TripStore
 from strata.schema import BRONZE_SCHEMA, REVENUE_BY_DAY_SCHEMA, TRIP_KEY
 from strata.sources.layers import PartitionedLayer, VersionedTable, upsert_or_create
@@ -117,6 +117,14 @@ def test_layers_are_built_with_one_shuffle_of_whole_trips(spark, small_dir):
     assert "WriteFiles" in last_plan(spark) and "Exchange" not in last_plan(spark)
 
 
+def test_a_merge_of_all_deliveries_moves_no_whole_stored_trips(spark, small_dir):
+    tables = TripTables(spark, small_dir)
+    store = TripStore(spark, work_dir(spark, "t-merge-keys"), with_optional=True)
+    bronze_step(store, tables.trip_records())
+    bronze_step(store, tables.all_deliveries())
+    assert "WriteFiles" in last_plan(spark) and "- Exchange (" not in last_plan(spark)
+
+
 def test_trips_in_order_are_the_same_trips_also_with_frequent_keys(spark, small_dir, monkeypatch):
     raw = TripTables(spark, small_dir).trip_records()
     expected = sorted(map(str, bronze_batch(raw).collect()))
